@@ -1,0 +1,30 @@
+"""Join helpers: size-checked broadcast and null-safe matching."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest number of rows a configuration-derived side may have to be broadcast.
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_checked(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Broadcast ``df`` only after proving it has at most ``max_rows`` rows.
+
+    Counting stops early: only ``max_rows + 1`` rows are ever read for the
+    check. Beyond the bound the side is returned unchanged, so the planner
+    falls back to a shuffle join (and adaptive execution may still pick a
+    broadcast from run-time sizes).
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
+
+
+def semi_join(df: DataFrame, keys_df: DataFrame, on, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    return df.join(broadcast_checked(keys_df, max_rows), on, "left_semi")
+
+
+def anti_join(df: DataFrame, keys_df: DataFrame, on, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    return df.join(broadcast_checked(keys_df, max_rows), on, "left_anti")

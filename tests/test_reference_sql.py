@@ -1,28 +1,39 @@
-"""Every report with reference SQL must match it on the small and the irregular tables."""
+"""Every report with reference SQL must match it on the small and the irregular tables.
+
+Reference SQL lives next to each report as a constant named after it
+(``<REPORT>_SQL``); the report is the module function of the same name.
+"""
+
+import importlib
+import os
+import pkgutil
 
 import pytest
 
-from rxmart.jobs import validation
+import rxmart.jobs
 from tests.compare import assert_same
 
-CASES = {
-    "extract_long_form": (validation.extract_long_form, validation.EXTRACT_LONG_FORM_SQL),
-    "extract_label_fill": (validation.extract_label_fill, validation.EXTRACT_LABEL_FILL_SQL),
-    "snapshot_means": (validation.snapshot_means, validation.SNAPSHOT_MEANS_SQL),
-    "load_variance": (validation.load_variance, validation.LOAD_VARIANCE_SQL),
-    "variance_exceptions": (validation.variance_exceptions, validation.VARIANCE_EXCEPTIONS_SQL),
-    "zero_sales_findings": (validation.zero_sales_findings, validation.ZERO_SALES_FINDINGS_SQL),
-    "variance_comments": (validation.variance_comments, validation.VARIANCE_COMMENTS_SQL),
-    "validation_status": (validation.validation_status, validation.VALIDATION_STATUS_SQL),
-    "deviation_by_dimension": (validation.deviation_by_dimension, validation.DEVIATION_BY_DIMENSION_SQL),
-    "load_validation_report": (validation.load_validation_report, validation.LOAD_VALIDATION_REPORT_SQL),
-}
-
-
-@pytest.mark.parametrize("name", sorted(CASES))
+
+def _cases():
+    cases = {}
+    for info in pkgutil.iter_modules(rxmart.jobs.__path__):
+        mod = importlib.import_module(f"rxmart.jobs.{info.name}")
+        for attr, value in vars(mod).items():
+            if attr.endswith("_SQL") and not attr.startswith("_") and isinstance(value, str):
+                name = attr[: -len("_SQL")].lower()
+                fn = getattr(mod, name, None)
+                if callable(fn):
+                    cases[name] = (fn, value)
+    return cases
+
+
+CASES = _cases()
+ONLY = [q for q in os.environ.get("RXMART_ONLY", "").split(",") if q]
+
+
+@pytest.mark.parametrize("name", sorted(n for n in CASES if not ONLY or n in ONLY))
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_matches_reference_sql(spark, name, folder):
-    import os
     root = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     fn, sql = CASES[name]
     assert_same(fn(spark, root), root, sql)

@@ -9,17 +9,30 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
+# Outcomes of size checks already made in this process, by session and plan.
+_CHECKED: dict[tuple[str, int, int], bool] = {}
+
+
+def is_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows; at most ``max_rows + 1`` rows are read.
+
+    The answer is remembered per session and logical plan (semantic hash), so
+    a lookup table used by several stages is counted once.
+    """
+    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), max_rows)
+    if key not in _CHECKED:
+        _CHECKED[key] = df.limit(max_rows + 1).count() <= max_rows
+    return _CHECKED[key]
+
+
 def broadcast_checked(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Broadcast ``df`` only after proving it has at most ``max_rows`` rows.
 
-    Counting stops early: only ``max_rows + 1`` rows are ever read for the
-    check. Beyond the bound the side is returned unchanged, so the planner
-    falls back to a shuffle join (and adaptive execution may still pick a
+    Beyond the bound the side is returned unchanged, so the planner falls
+    back to a shuffle join (and adaptive execution may still pick a
     broadcast from run-time sizes).
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    return F.broadcast(df) if is_small(df, max_rows) else df
 
 
 def semi_join(df: DataFrame, keys_df: DataFrame, on, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:

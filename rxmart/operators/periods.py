@@ -141,3 +141,38 @@ def period_pivot(bucketed: DataFrame, keys: list[str], measures: list[str]) -> D
     for m in measures:
         aggs += [side_sum(m, "CURR").alias(f"cur_{m}"), side_sum(m, "PREV").alias(f"prev_{m}")]
     return bucketed.groupBy(*keys, "bucket_code").agg(*aggs)
+
+
+def factor_lists(factors: DataFrame) -> DataFrame:
+    """(market_id, product_id) -> its factor rows, latest start first, as one small array per key."""
+    f = factor_validity(factors)
+    entry = F.struct(F.col("start_date").alias("s"), F.col("_factor_end").alias("e"),
+                     *[F.col(c).alias(c) for c in ("nrx_count", "nrx_unit", "trx_count", "trx_unit", "nbrx_count")])
+    return f.groupBy("market_id", "product_id").agg(
+        F.reverse(F.array_sort(F.collect_list(entry))).alias("_factors"))
+
+
+def apply_latest_factor(facts: DataFrame, factors: DataFrame, date_col: str = "sale_date") -> DataFrame:
+    """Scale by the single factor valid on the date; where ranges overlap the latest start wins.
+
+    Used when overlapping factors must not double facts: each record keeps
+    exactly one row. Factors are looked up by one broadcast equi-join on
+    (market, product) and picked with array functions, without regrouping
+    records (which carry no unique id).
+    """
+    lists = broadcast_checked(factor_lists(factors))
+    d = F.col(date_col)
+    joined = facts.join(lists, ["market_id", "product_id"], "left")
+    chosen = F.element_at(F.filter(F.col("_factors"), lambda x: (x["s"] <= d) & (d <= x["e"])), 1)
+    out = joined.withColumn("_f", chosen)
+
+    def scaled(measure: str, factor: str) -> Column:
+        return F.when(F.col("_f").isNotNull(), F.col(measure) * F.col("_f")[factor]).otherwise(F.col(measure))
+
+    if "nrx" in facts.columns:
+        out = out.withColumn("nrx", scaled("nrx", "nrx_count")).withColumn("trx", scaled("trx", "trx_count")) \
+            .withColumn("nrx_eq_units", scaled("nrx_units", "nrx_unit")) \
+            .withColumn("trx_eq_units", scaled("trx_units", "trx_unit"))
+    if "nbrx" in facts.columns:
+        out = out.withColumn("nbrx", scaled("nbrx", "nbrx_count"))
+    return out.drop("_factors", "_f")

@@ -163,7 +163,7 @@ def apply_latest_factor(facts: DataFrame, factors: DataFrame, date_col: str = "s
     lists = broadcast_checked(factor_lists(factors))
     d = F.col(date_col)
     joined = facts.join(lists, ["market_id", "product_id"], "left")
-    chosen = F.element_at(F.filter(F.col("_factors"), lambda x: (x["s"] <= d) & (d <= x["e"])), 1)
+    chosen = F.try_element_at(F.filter(F.col("_factors"), lambda x: (x["s"] <= d) & (d <= x["e"])), F.lit(1))
     out = joined.withColumn("_f", chosen)
 
     def scaled(measure: str, factor: str) -> Column:

@@ -11,7 +11,7 @@ from rxmart.operators import ranking as rk
 from rxmart.operators import specialty as sp
 from rxmart.operators.eligibility import exclude_opt_outs
 from rxmart.operators.enrich import geo_labels, geo_rows
-from rxmart.operators.joins import broadcast_checked
+from rxmart.operators.joins import broadcast_checked, derived_small
 from rxmart.operators.rules import rows_of_kind
 from rxmart.sources.tables import Tables, scan_cycle
 
@@ -59,7 +59,8 @@ class Performance:
 
     def geo_totals(self) -> DataFrame:
         rows = scan_cycle(self.t.specialty_weekly, self.run.cycle_id).where(F.col("channel") == "TOTAL")
-        geo = broadcast_checked(geo_rows(self.t.geo_closure).select("territory_id", "geo_id"))
+        closure = self.t.geo_closure
+        geo = broadcast_checked(derived_small(geo_rows(closure).select("territory_id", "geo_id"), closure))
         return rows.join(geo, "territory_id").groupBy("bucket_id", "geo_id", "market_id", "brand_id", "data_date") \
             .agg(F.sum("cur_units").alias("geo_cur_units"), F.sum("cur_infusions").alias("geo_cur_infusions"))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxmart.operators.joins import anti_join, broadcast_checked, semi_join
+from rxmart.operators.joins import anti_join, broadcast_checked, derived_small, semi_join
 
 
 def restrict_to_universe(facts: DataFrame, universe: DataFrame) -> DataFrame:
@@ -29,9 +29,10 @@ def route_product_grain(facts: DataFrame, special_markets: DataFrame, families:
     Both lookups are marker joins against small distinct tables, so the facts
     are scanned once and never multiplied.
     """
-    special = broadcast_checked(special_markets.select("market_id", F.lit(True).alias("_special")))
-    brands = broadcast_checked(families.select("market_id", F.col("brand_id").alias("product_id"))
-                               .distinct().withColumn("_brand", F.lit(True)))
+    special = broadcast_checked(derived_small(special_markets.select("market_id", F.lit(True).alias("_special")),
+                                              special_markets))
+    brands = broadcast_checked(derived_small(families.select("market_id", F.col("brand_id").alias("product_id"))
+                                             .distinct().withColumn("_brand", F.lit(True)), families))
     joined = facts.join(special, "market_id", "left").join(brands, ["market_id", "product_id"], "left")
     ordinary_ok = F.col("product_level").isNotNull() & (F.col("product_level") != "PFS")
     keep = F.when(F.col("_special").isNotNull(), F.col("_brand").isNotNull()).otherwise(ordinary_ok)

@@ -13,18 +13,34 @@ DEFAULT_BROADCAST_ROWS = 2_000_000
 _CHECKED: dict[tuple[str, int, int], bool] = {}
 
 
+def _key(df: DataFrame, max_rows: int) -> tuple[str, int, int]:
+    return (df.sparkSession.sparkContext.applicationId, df.semanticHash(), max_rows)
+
+
 def is_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
     """Whether ``df`` has at most ``max_rows`` rows; at most ``max_rows + 1`` rows are read.
 
     The answer is remembered per session and logical plan (semantic hash), so
     a lookup table used by several stages is counted once.
     """
-    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), max_rows)
+    key = _key(df, max_rows)
     if key not in _CHECKED:
         _CHECKED[key] = df.limit(max_rows + 1).count() <= max_rows
     return _CHECKED[key]
 
 
+def derived_small(df: DataFrame, source: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Record that ``df`` is small because ``source`` is.
+
+    Only for frames made from one source by filters, projections,
+    de-duplication or aggregation, none of which can add rows: the bound
+    proven for the source (counted once per session) then holds for ``df``.
+    """
+    if is_small(source, max_rows):
+        _CHECKED[_key(df, max_rows)] = True
+    return df
+
+
 def broadcast_checked(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Broadcast ``df`` only after proving it has at most ``max_rows`` rows.
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rxmart.operators.joins import broadcast_checked
+from rxmart.operators.joins import broadcast_checked, derived_small
 
 OPEN_END = "9999-12-31"
 
@@ -52,7 +52,7 @@ def apply_factors(facts: DataFrame, factors: DataFrame, date_col: str = "sale_da
         "nrx_count", "nrx_unit", "trx_count", "trx_unit", "nbrx_count")
     cond = ((F.col("market_id") == F.col("_f_market")) & (F.col("product_id") == F.col("_f_product"))
             & (F.col(date_col) >= F.col("_f_start")) & (F.col(date_col) <= F.col("_factor_end")))
-    joined = facts.join(broadcast_checked(f), cond, "left")
+    joined = facts.join(broadcast_checked(derived_small(f, factors)), cond, "left")
     hit = F.col("_f_start").isNotNull()
 
     def scaled(measure: str, factor: str) -> Column:
@@ -126,7 +126,7 @@ def bucket_market_filter(rows: DataFrame, mapping: DataFrame) -> DataFrame:
 
 
 def current_buckets_only(rows: DataFrame, buckets: DataFrame) -> DataFrame:
-    ids = buckets.where(F.col("side") == "CURR").select("bucket_id").distinct()
+    ids = derived_small(buckets.where(F.col("side") == "CURR").select("bucket_id").distinct(), buckets)
     return rows.join(broadcast_checked(ids), "bucket_id", "left_semi")
 
 
@@ -160,7 +160,7 @@ def apply_latest_factor(facts: DataFrame, factors: DataFrame, date_col: str = "s
     (market, product) and picked with array functions, without regrouping
     records (which carry no unique id).
     """
-    lists = broadcast_checked(factor_lists(factors))
+    lists = broadcast_checked(derived_small(factor_lists(factors), factors))
     d = F.col(date_col)
     joined = facts.join(lists, ["market_id", "product_id"], "left")
     chosen = F.try_element_at(F.filter(F.col("_factors"), lambda x: (x["s"] <= d) & (d <= x["e"])), F.lit(1))

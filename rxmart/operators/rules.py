@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxmart.functions import clean, fold
+from rxmart.operators.joins import derived_small
 
 SALES_SCOPE = "TERR_SALES"
 
@@ -53,9 +54,9 @@ def rows_of_kind(cfg: DataFrame, kind: str, only_enabled: bool = True) -> DataFr
 
 def active_block_rows(cfg: DataFrame, day: dt.date, source: str = "rx", scope: str = SALES_SCOPE) -> DataFrame:
     """Block rules of one source valid on ``day``, value trimmed (case kept); disabled rows included."""
-    return (cfg.where((F.col("scope") == scope) & F.col("kind").isin(list(BLOCK_KINDS))
+    return derived_small((cfg.where((F.col("scope") == scope) & F.col("kind").isin(list(BLOCK_KINDS))
                       & (fold("source") == source) & valid_on(day))
-            .select("team_id", "market_id", "kind", clean("value").alias("value"), "enabled"))
+            .select("team_id", "market_id", "kind", clean("value").alias("value"), "enabled")), cfg)
 
 
 def active_block_rules(cfg: DataFrame, day: dt.date) -> DataFrame:
@@ -75,7 +76,7 @@ def _values(cond: Column) -> Column:
 
 def rule_toggles(active: DataFrame) -> DataFrame:
     """One on/off column per toggle kind for every team and market with an active rule."""
-    return active.groupBy("team_id", "market_id").agg(*[_has(k).alias(n) for n, k in TOGGLES.items()])
+    return derived_small(active.groupBy("team_id", "market_id").agg(*[_has(k).alias(n) for n, k in TOGGLES.items()]), active)
 
 
 def compile_block_rules(active: DataFrame) -> DataFrame:
@@ -84,11 +85,11 @@ def compile_block_rules(active: DataFrame) -> DataFrame:
     The no-visit list takes every active no-visit row whatever its toggle; the
     status list takes enabled rows only. Lists are sorted and distinct.
     """
-    return active.groupBy("team_id", "market_id").agg(
+    return derived_small(active.groupBy("team_id", "market_id").agg(
         *[_has(k).alias(n) for n, k in TOGGLES.items()],
         _values(F.col("kind") == "NO_VISIT").alias("no_visit_values"),
         _values((F.col("kind") == "STATUS") & enabled()).alias("status_values"),
-    )
+    ), active)
 
 
 def rule_value_lists(active: DataFrame) -> DataFrame:
@@ -96,47 +97,47 @@ def rule_value_lists(active: DataFrame) -> DataFrame:
     counted = active.where(F.col("kind").isin(list(VALUE_KINDS))
                            & ((F.col("kind") == "NO_VISIT") | enabled())
                            & F.col("value").isNotNull())
-    return (counted.groupBy("team_id", "market_id", "kind")
+    return derived_small((counted.groupBy("team_id", "market_id", "kind")
             .agg(F.array_sort(F.collect_set("value")).alias("value_list"))
-            .withColumn("values_text", F.array_join("value_list", ",")))
+            .withColumn("values_text", F.array_join("value_list", ","))), active)
 
 
 def config_value_lists(cfg: DataFrame, day: dt.date) -> DataFrame:
     """One value list per scope, kind, team and market from enabled rows valid on ``day``."""
-    return (cfg.where(enabled() & valid_on(day))
+    return derived_small((cfg.where(enabled() & valid_on(day))
             .groupBy("scope", "kind", "team_id", "market_id")
             .agg(F.array_sort(F.collect_set(clean("value"))).alias("value_list"),
-                 F.count(F.lit(1)).alias("row_count")))
+                 F.count(F.lit(1)).alias("row_count"))), cfg)
 
 
 def customer_rules(active: DataFrame) -> DataFrame:
     """Enabled customer match rules: (team_id, market_id, kind, value)."""
-    return (active.where(F.col("kind").isin(list(CUSTOMER_KINDS)) & enabled() & F.col("value").isNotNull())
-            .select("team_id", "market_id", "kind", "value").distinct())
+    return derived_small((active.where(F.col("kind").isin(list(CUSTOMER_KINDS)) & enabled() & F.col("value").isNotNull())
+            .select("team_id", "market_id", "kind", "value").distinct()), active)
 
 
 def plan_patterns(active: DataFrame) -> DataFrame:
     """Enabled plan and payer patterns compiled to one row per team and market."""
     rules = active.where(F.col("kind").isin(list(PLAN_KINDS)) & enabled() & F.col("value").isNotNull())
-    return rules.groupBy("team_id", "market_id").agg(
+    return derived_small(rules.groupBy("team_id", "market_id").agg(
         *[F.array_sort(F.collect_set(F.when(F.col("kind") == k, F.col("value")))).alias(f"{k.lower()}_patterns")
-          for k in PLAN_KINDS])
+          for k in PLAN_KINDS]), active)
 
 
 def universe(cfg: DataFrame) -> DataFrame:
     """Reportable (territory_id, market_id) pairs."""
-    return rows_of_kind(cfg, "UNIVERSE").select(F.col("value").alias("territory_id"), "market_id").distinct()
+    return derived_small(rows_of_kind(cfg, "UNIVERSE").select(F.col("value").alias("territory_id"), "market_id").distinct(), cfg)
 
 
 def channel_exclusions(cfg: DataFrame) -> DataFrame:
-    return rows_of_kind(cfg, "CHANNEL_EXCLUDE").select("team_id", F.col("value").alias("channel_id")).distinct()
+    return derived_small(rows_of_kind(cfg, "CHANNEL_EXCLUDE").select("team_id", F.col("value").alias("channel_id")).distinct(), cfg)
 
 
 def channel_labels(cfg: DataFrame) -> DataFrame:
     """(team_id, channel_id) -> sorted distinct labels."""
-    return (rows_of_kind(cfg, "CHANNEL_LABEL").where(F.col("attr1").isNotNull())
+    return derived_small((rows_of_kind(cfg, "CHANNEL_LABEL").where(F.col("attr1").isNotNull())
             .groupBy("team_id", F.col("value").alias("channel_id"))
-            .agg(F.array_sort(F.collect_set("attr1")).alias("labels")))
+            .agg(F.array_sort(F.collect_set("attr1")).alias("labels"))), cfg)
 
 
 def allowed_nbrx_sources(cfg: DataFrame) -> DataFrame:
@@ -148,19 +149,19 @@ def allowed_nbrx_sources(cfg: DataFrame) -> DataFrame:
 
 
 def marked_markets(cfg: DataFrame, kind: str) -> DataFrame:
-    return rows_of_kind(cfg, kind).where(F.col("market_id").isNotNull()).select("market_id").distinct()
+    return derived_small(rows_of_kind(cfg, kind).where(F.col("market_id").isNotNull()).select("market_id").distinct(), cfg)
 
 
 def bucket_markets(cfg: DataFrame) -> DataFrame:
     """bucket_code -> markets it is limited to."""
-    return (rows_of_kind(cfg, "BUCKET_MARKET")
+    return derived_small((rows_of_kind(cfg, "BUCKET_MARKET")
             .groupBy(F.col("value").alias("bucket_code"))
-            .agg(F.collect_set("market_id").alias("bucket_markets")))
+            .agg(F.collect_set("market_id").alias("bucket_markets"))), cfg)
 
 
 def brand_types(cfg: DataFrame) -> DataFrame:
     """Brand text -> ORAL or INFUSION (ORAL wins when a brand is listed as both)."""
     rows = rows_of_kind(cfg, "BRAND_TYPE", only_enabled=True).where(F.col("attr1").isin("ORAL", "INFUSION"))
-    return (rows.groupBy(F.col("value").alias("brand"))
+    return derived_small((rows.groupBy(F.col("value").alias("brand"))
             .agg(F.when(F.count_if(F.col("attr1") == "ORAL") > 0, F.lit("ORAL"))
-                 .otherwise(F.lit("INFUSION")).alias("brand_type")))
+                 .otherwise(F.lit("INFUSION")).alias("brand_type"))), cfg)

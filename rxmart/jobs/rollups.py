@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxmart.operators import enrich as en
@@ -10,6 +10,7 @@ from rxmart.operators import periods as p
 from rxmart.operators import rollups as ro
 from rxmart.operators import rules as r
 from rxmart.operators.joins import broadcast_checked
+from rxmart.operators.windows import join_group_values
 from rxmart.sources.tables import Tables
 
 GRAIN = ["customer_id", "territory_id", "market_id", "brand_id", "product_id", "plan_id", "channel_id", "sale_date"]
@@ -119,9 +120,8 @@ def territory_brand_share(spark, root: str) -> DataFrame:
     vol = broadcast_checked(ro.in_market_volume(t.brand_families))
     joined = per_brand.join(vol, ["market_id", "brand_id"], "left") \
         .withColumn("in_volume", F.coalesce(F.col("in_volume"), F.lit(False)))
-    w = Window.partitionBy(*keys)
-    market = F.sum(F.when(F.col("in_volume"), F.col("trx")).otherwise(F.lit(0.0))).over(w)
-    out = joined.withColumn("market_trx", market)
+    market = F.sum(F.when(F.col("in_volume"), F.col("trx")).otherwise(F.lit(0.0))).alias("market_trx")
+    out = join_group_values(joined, keys, [market])
     share = F.when(F.col("in_volume") & (F.col("market_trx") != 0), F.col("trx") / F.col("market_trx"))
     return out.select(*keys, "brand_id", "trx", "market_trx", share.alias("share"))
 

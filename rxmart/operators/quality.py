@@ -13,13 +13,13 @@ RECORD_KEY = ["customer_id", "territory_id", "product_id", "plan_id", "channel_i
 
 
 def distinct_records_by_key(facts: DataFrame, key: list[str] = RECORD_KEY) -> DataFrame:
-    """Drop identical re-sent records, clustered by the record key.
+    """Drop identical re-sent records.
 
-    Hash-partitioning by the key once satisfies the de-duplication (the key
-    is a subset of all columns) and every later per-key aggregation, so the
-    whole current-state computation needs a single exchange.
+    The de-duplication runs map-side before its shuffle, so even a very large
+    group of identical copies is reduced to one row per task before any
+    exchange; the per-key aggregations that follow also combine map-side.
     """
-    return facts.repartition(*[F.col(k) for k in key]).dropDuplicates()
+    return facts.dropDuplicates()
 
 
 def current_view(facts: DataFrame, key: list[str] = RECORD_KEY) -> DataFrame:

@@ -39,6 +39,25 @@ def forward_fill(df: DataFrame, partition_by: list[str], order_by: str, cols: li
 
 
 def group_flag_or(df: DataFrame, keys: list[str], flags: list[str]) -> DataFrame:
-    """Spread flags over a group: every row gets the group's three-valued OR."""
-    w = Window.partitionBy(*keys)
-    return df.select(*[F.bool_or(c).over(w).alias(c) if c in flags else F.col(c) for c in df.columns])
+    """Spread flags over a group: every row gets the group's three-valued OR.
+
+    The group values come from an aggregation (partial ORs combine map-side)
+    joined back on the keys, NULL keys matching; unlike a window, no task
+    ever has to hold a whole group, and a hot group on the join is split by
+    adaptive skew handling.
+    """
+    return join_group_values(df, keys, [F.bool_or(c).alias(c) for c in flags])
+
+
+def join_group_values(df: DataFrame, keys: list[str], aggs: list) -> DataFrame:
+    """Replace or add per-group aggregate columns on every row, keys matched NULL-safely."""
+    groups = df.groupBy(*keys).agg(*aggs)
+    names = [c for c in groups.columns if c not in keys]
+    g = groups.select(*[F.col(k).alias(f"_g_{k}") for k in keys], *[F.col(n).alias(f"_g_{n}") for n in names])
+    cond = None
+    for k in keys:
+        eq = F.col(k).eqNullSafe(F.col(f"_g_{k}"))
+        cond = eq if cond is None else cond & eq
+    joined = df.join(g, cond, "inner")
+    kept = [F.col(f"_g_{c}").alias(c) if c in names else F.col(c) for c in df.columns]
+    return joined.select(*kept, *[F.col(f"_g_{n}").alias(n) for n in names if n not in df.columns])

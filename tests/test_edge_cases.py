@@ -221,3 +221,16 @@ def test_ultimate_parents_match_a_direct_walk(spark, seed):
             path.append(nxt)
             cur = nxt
         assert got[c] == want, (c, got[c], want)
+
+
+def test_distributed_row_number_equals_window_with_a_hot_group(spark):
+    import random
+    from pyspark.sql import Window
+    from rxmart.operators.windows import distributed_row_number
+    rnd = random.Random(5)
+    rows = [("hot" if i % 3 == 0 else f"g{rnd.randint(0, 40)}", i, rnd.choice([None, 1.0, 2.0, 3.5])) for i in range(900)]
+    df = spark.createDataFrame(rows, "grp string, cid bigint, metric double")
+    order = [F.col("metric").desc_nulls_last(), F.col("cid").asc_nulls_last()]
+    got = distributed_row_number(df, ["grp"], order, "rn", partitions=7)
+    want = df.withColumn("rn", F.row_number().over(Window.partitionBy("grp").orderBy(*order)))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))

@@ -78,6 +78,12 @@ def replace_table(spark: SparkSession, df: DataFrame, table: str) -> None:
     spark.catalog.refreshTable(table)
 
 
+def append_table(spark: SparkSession, df: DataFrame, table: str) -> None:
+    """Append rows to an existing table, bound by column name to the table's order, then refresh it."""
+    df.select(*spark.table(table).columns).write.insertInto(table)
+    spark.catalog.refreshTable(table)
+
+
 def create_external_table(spark: SparkSession, df: DataFrame, table: str, path: str,
                           partition_by: list[str] | None = None) -> None:
     """Create a Parquet table at an explicit location from ``df``."""

@@ -117,3 +117,15 @@ def test_late_cutoff_counts_follow_record_dates(spark, odd_root):
     got = streams.rx_stream_late_cutoff(spark, odd_root)
     assert got.where(F.col("records") <= 0).count() == 0
     assert dt.date(2026, 12, 26) >= got.agg(F.max("sale_date")).first()[0]
+
+
+def test_table_replace_and_append_keep_schema(spark, small_root):
+    import uuid
+    from rxmart.sources.sinks import append_table, create_external_table, replace_table
+    rx = Tables(spark, small_root).rx_weekly.select("market_id", "sale_date", "trx")
+    name = f"t_{uuid.uuid4().hex[:8]}"
+    create_external_table(spark, rx.limit(5), name, os.path.join(fresh("tbl-"), name))
+    replace_table(spark, rx.select("trx", "sale_date", "market_id").limit(3), name)
+    assert spark.table(name).count() == 3 and spark.table(name).columns == ["market_id", "sale_date", "trx"]
+    append_table(spark, rx.select("sale_date", "trx", "market_id").limit(2), name)
+    assert spark.table(name).count() == 5

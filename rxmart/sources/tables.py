@@ -64,10 +64,12 @@ def spread_scan(df: DataFrame) -> DataFrame:
     that already has enough splits (any large table) is left as it is, so big
     inputs never pay an extra shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def require_columns(df: DataFrame, required: dict[str, DataType | None], what: str = "input") -> DataFrame:

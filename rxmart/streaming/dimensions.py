@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rxmart.operators.scd import latest_per_key, same_values, utc_ts
@@ -13,21 +13,26 @@ from rxmart.streaming.sources import run_to_completion, table_stream
 APPLIED = ["_applied_at", "_applied_change"]
 
 
-class VersionedTable:
-    """A table stored as numbered, immutable versions with a small commit log.
+class BucketedDimension:
+    """A dimension stored in hash buckets of its key, with one manifest per committed version.
 
-    Each micro-batch writes version ``batch_id`` to its own folder (rewriting
-    it if the batch is replayed) and then records it in the log, so readers
-    always find a complete version and a restart repeats at most one batch.
+    Version ``v`` rewrites only the buckets its changes touch, under
+    ``{root}/v{v}/bucket=k``; its manifest maps every bucket to the folder
+    holding that bucket's current rows. A commit log lists finished versions,
+    so readers always see a complete version and a replayed micro-batch
+    rewrites exactly its own folder. Only manifests (one row per bucket) and
+    the touched bucket numbers reach the driver.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, key: str, buckets: int = 64):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.key = key
+        self.buckets = buckets
         self.log = f"{self.root}/_commits"
 
-    def version_path(self, version: int) -> str:
-        return f"{self.root}/v{version:012d}"
+    def bucket_of(self) -> Column:
+        return F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)).cast("int")
 
     def latest_before(self, version: int | None = None) -> int | None:
         try:
@@ -41,11 +46,27 @@ class VersionedTable:
         row = log.agg(F.max("version")).first()
         return None if row is None or row[0] is None else int(row[0])
 
-    def read(self, version: int) -> DataFrame:
-        return self.spark.read.parquet(self.version_path(version))
-
-    def commit(self, df: DataFrame, version: int) -> None:
-        df.write.mode("overwrite").parquet(self.version_path(version))
+    def manifest(self, version: int) -> dict[int, str]:
+        rows = self.spark.read.parquet(f"{self.root}/_manifest/v{version}").collect()
+        return {int(r.bucket): r.path for r in rows}
+
+    def read(self, version: int, schema, only: list[int] | None = None) -> DataFrame:
+        paths = self.manifest(version)
+        chosen = [paths[b] for b in (only if only is not None else paths) if b in paths]
+        if not chosen:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*chosen)
+
+    def commit(self, rows: DataFrame, version: int, previous: int | None) -> None:
+        """Write the rows of the touched buckets as version ``version`` and record its manifest."""
+        folder = f"{self.root}/v{version}"
+        staged = rows.withColumn("bucket", self.bucket_of())
+        staged.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(folder)
+        written = {int(r.bucket) for r in staged.select("bucket").distinct().collect()}
+        paths = self.manifest(previous) if previous is not None else {}
+        paths.update({b: f"{folder}/bucket={b}" for b in written})
+        self.spark.createDataFrame(sorted(paths.items()), "bucket int, path string") \
+            .write.mode("overwrite").parquet(f"{self.root}/_manifest/v{version}")
         self.spark.createDataFrame([(version,)], "version bigint").write.mode("append").parquet(self.log)
 
 
@@ -75,20 +96,22 @@ def change_stream_upsert(spark: SparkSession, base: DataFrame, changes_path: str
                          key: str, order: list[str], max_files_per_trigger: int | None = None) -> DataFrame:
     """Apply streamed change records to a dimension, one upsert per micro-batch; return the final table."""
     columns = base.columns
-    table = VersionedTable(spark, target)
+    table = BucketedDimension(spark, target, key)
     start = base.select(*columns, *[F.lit(None).cast(t).alias(a) for a, t in
                                     zip(APPLIED, [base.schema[order[0]].dataType.simpleString(), "bigint"])])
+    schema = start.schema
+    if table.latest_before() is None:
+        table.commit(start, -1, None)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         prev = table.latest_before(batch_id)
-        current = start if prev is None else table.read(prev)
-        table.commit(upsert_latest(current, batch, key, columns, order), batch_id)
+        touched = sorted(int(r.b) for r in batch.select(table.bucket_of().alias("b")).distinct().collect())
+        current = table.read(prev, schema, touched)
+        table.commit(upsert_latest(current, batch, key, columns, order), batch_id, prev)
 
     stream = table_stream(spark, changes_path, max_files_per_trigger)
     run_to_completion(stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint))
-    last = table.latest_before()
-    final = start if last is None else table.read(last)
-    return final.select(*columns)
+    return table.read(table.latest_before(), schema).select(*columns)
 
 
 def append_change_log(spark: SparkSession, changes_path: str, log: str, checkpoint: str,

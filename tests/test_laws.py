@@ -129,3 +129,22 @@ def test_table_replace_and_append_keep_schema(spark, small_root):
     assert spark.table(name).count() == 3 and spark.table(name).columns == ["market_id", "sale_date", "trx"]
     append_table(spark, rx.select("sale_date", "trx", "market_id").limit(2), name)
     assert spark.table(name).count() == 5
+
+
+def test_change_stream_over_many_batches_and_a_restart(spark, odd_root):
+    from rxmart.jobs.dimensions import CHANGE_ORDER, KEY, latest_changes, shared_columns
+    from rxmart.operators import scd
+    from rxmart.streaming.dimensions import change_stream_upsert
+    t = Tables(spark, odd_root)
+    cols = shared_columns(t)
+    base = t.prescribers.select(*cols)
+    src = os.path.join(fresh("changes-"), "c")
+    parts = t.prescriber_updates.orderBy(F.col("updated_at").desc()).randomSplit([0.3, 0.3, 0.4], seed=2)
+    for part in parts[:2]:
+        part.repartition(2).write.mode("append").parquet(src)
+    target, ckpt = os.path.join(fresh("dim-"), "d"), os.path.join(fresh("dim-ckpt-"), "c")
+    change_stream_upsert(spark, base, src, target, ckpt, KEY, CHANGE_ORDER, max_files_per_trigger=1)
+    parts[2].repartition(3).write.mode("append").parquet(src)
+    got = change_stream_upsert(spark, base, src, target, ckpt, KEY, CHANGE_ORDER, max_files_per_trigger=2)
+    want = scd.scd1_merge(base, latest_changes(t).select(*cols), KEY, cols)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxmart.operators.scd import latest_per_key, same_values, utc_ts
+from rxmart.operators.windows import distributed_row_number
 from rxmart.streaming.sources import run_to_completion, table_stream
 
 APPLIED = ["_applied_at", "_applied_change"]
@@ -133,16 +134,26 @@ def history_from_changes(base: DataFrame, changes: DataFrame, key: str, tracked:
     the base row are stale. Per key, events are ordered by (time, sequence);
     an event equal to the one before it changes nothing; every other event
     closes the open version and opens a new one.
+
+    Events are numbered per key with range-sliced row numbers and compared
+    with their predecessor (and versions with their successor) by joins on
+    (key, position), so a key with a very long change history is never held
+    by one task.
     """
     base_ts = base.select(key, F.col(ts).alias("_base_ts"))
     fresh = changes.join(base_ts, key, "left").where(F.col("_base_ts").isNull() | (F.col(ts) > F.col("_base_ts")))
     events = base.select(key, *tracked, ts, F.lit(None).cast("bigint").alias(seq)) \
         .unionByName(fresh.select(key, *tracked, ts, seq))
-    w = Window.partitionBy(key).orderBy(F.col(ts), F.col(seq).asc_nulls_first())
-    prev = events.select("*", *[F.lag(c).over(w).alias(f"_p_{c}") for c in tracked],
-                         F.row_number().over(w).alias("_pos"))
-    effective = prev.where((F.col("_pos") == 1) | ~same_values(tracked, left="", right="_p_"))
-    nxt = F.lead(ts).over(Window.partitionBy(key).orderBy(F.col(ts), F.col(seq).asc_nulls_first()))
-    return effective.select(key, *tracked, F.col(ts).alias("start_ts"), nxt.alias("_next"), seq) \
-        .select(key, *tracked, "start_ts", F.coalesce(F.col("_next"), utc_ts(open_end)).alias("end_ts"),
-                F.col("_next").isNull().alias("is_active"), seq)
+    order = [F.col(ts).asc(), F.col(seq).asc_nulls_first()]
+    numbered = distributed_row_number(events, [key], order, "_pos")
+    before = numbered.select(F.col(key).alias("_pk"), (F.col("_pos") + 1).alias("_pp"),
+                             *[F.col(c).alias(f"_p_{c}") for c in tracked])
+    compared = numbered.join(before, (F.col(key) == F.col("_pk")) & (F.col("_pos") == F.col("_pp")), "left")
+    effective = compared.where(F.col("_pk").isNull() | ~same_values(tracked, left="", right="_p_")) \
+        .select(key, *tracked, ts, seq)
+    versions = distributed_row_number(effective, [key], order, "_v")
+    after = versions.select(F.col(key).alias("_nk"), (F.col("_v") - 1).alias("_nv"), F.col(ts).alias("_next"))
+    linked = versions.join(after, (F.col(key) == F.col("_nk")) & (F.col("_v") == F.col("_nv")), "left")
+    return linked.select(key, *tracked, F.col(ts).alias("start_ts"),
+                         F.coalesce(F.col("_next"), utc_ts(open_end)).alias("end_ts"),
+                         F.col("_next").isNull().alias("is_active"), seq)

@@ -106,7 +106,7 @@ def not_evaluated_override(spark: SparkSession, root: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("records"))
 
 
-# Reference SQL.
+# Expected-result SQL.
 _ACTIVE = """
 active AS (
   SELECT team_id, market_id, kind, trim(value) AS value, enabled

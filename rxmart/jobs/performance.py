@@ -225,7 +225,7 @@ def stage_audit_counts(spark: SparkSession, root: str, run: RunContext = DEFAULT
     return counts.unionByName(lists)
 
 
-# Reference SQL. Shared steps: distinct GEO rows, the roll-up base, brand types, metric rows, ranks, lists.
+# Expected-result SQL. Shared steps: distinct GEO rows, the roll-up base, brand types, metric rows, ranks, lists.
 _GROUP = "bucket_id, geo_id, customer_class, market_id, brand_id"
 _LEVEL = ("CASE g.level WHEN 'TERR' THEN 1 WHEN 'DIST' THEN 2 WHEN 'REG' THEN 3 WHEN 'AREA' THEN 4 "
           "WHEN 'NAT' THEN 5 END")

@@ -82,7 +82,7 @@ def load_validation_report(spark: SparkSession, root: str, run: RunContext = DEF
     return back.select(*keys, "market", "brand", "product", "new_value", "old_value", "deviation", "comment")
 
 
-# Reference SQL. Shared steps: fill labels, go long, average, round.
+# Expected-result SQL. Shared steps: fill labels, go long, average, round.
 _FILLED = """
 filled AS (
   SELECT row_no, feed,

@@ -54,7 +54,7 @@ def late_arrivals(facts: DataFrame, late_after_days: int) -> DataFrame:
 
 def orphan_references(facts: DataFrame, closure: DataFrame, families: DataFrame, customers: DataFrame
                       ) -> DataFrame:
-    """Failing reference checks per market with the smallest failing value.
+    """Failing id checks (territory, brand, customer) per market with the smallest failing value.
 
     The three lookups are marker joins against distinct key sets; the
     customer set grows with the data, so it is broadcast only under the

@@ -15,7 +15,7 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-# Fixed reference tables: configuration and dimensions whose size does not
+# Fixed lookup tables: configuration and dimensions whose size does not
 # grow with the facts. They are cached once per session, so the many small
 # lookups and size checks derived from them read memory, not storage.
 REFERENCE_TABLES = frozenset({"rule_config", "time_buckets", "brand_factors", "brand_families", "geo_closure"})

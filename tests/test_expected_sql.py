@@ -1,6 +1,6 @@
-"""Every report with reference SQL must match it on the small and the irregular tables.
+"""Every report with expected-result SQL must match it on the small and the irregular tables.
 
-Reference SQL lives next to each report as a constant named after it
+Expected-result SQL lives next to each report as a constant named after it
 (``<REPORT>_SQL``); the report is the module function of the same name.
 """
 
@@ -33,7 +33,7 @@ ONLY = [q for q in os.environ.get("RXMART_ONLY", "").split(",") if q]
 
 @pytest.mark.parametrize("name", sorted(n for n in CASES if not ONLY or n in ONLY))
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_matches_reference_sql(spark, name, folder):
+def test_matches_expected_sql(spark, name, folder):
     root = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     fn, sql = CASES[name]
     assert_same(fn(spark, root), root, sql)

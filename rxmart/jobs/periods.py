@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxmart.functions import date_int, date_text
+from rxmart.functions import date_int, date_text, round_half_even
 from rxmart.operators import periods as p
 from rxmart.operators import rules as r
+from rxmart.operators.joins import broadcast_checked, derived_small
 from rxmart.sources.tables import Tables
 
 RX_BUCKETS = ("TERR_SALES", "RX")
@@ -88,6 +89,35 @@ def sale_week_keys(spark: SparkSession, root: str) -> DataFrame:
                 "records")
 
 
+def factor_coverage_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly records whose market and product have no factor valid on the sale date, per market and product.
+
+    The complement of the overlap check: such records are reported unscaled
+    (factor 1), which is right only when the product is meant to be unfactored.
+    """
+    t = Tables(spark, root)
+    lists = p.factor_lists(t.brand_factors)
+    d = F.col("sale_date")
+    covered = F.exists(F.coalesce(F.col("_factors"), F.array()), lambda x: (x["s"] <= d) & (d <= x["e"]))
+    rows = t.rx_weekly.join(broadcast_checked(derived_small(lists, t.brand_factors)), ["market_id", "product_id"],
+                            "left")
+    gaps = rows.where(~covered)
+    return gaps.groupBy("market_id", "product_id").agg(
+        F.count(F.lit(1)).alias("records"), F.sum("trx").alias("trx"),
+        F.min("sale_date").alias("first_sale"), F.max("sale_date").alias("last_sale"),
+        F.max(F.col("_factors").isNotNull()).alias("has_factors"))
+
+
+def bucket_growth(spark: SparkSession, root: str) -> DataFrame:
+    """Current versus previous period volume and growth per market, brand and bucket code."""
+    t = Tables(spark, root)
+    rows = p.assign_buckets(t.rx_weekly, rx_buckets(t), bucket_cols=["bucket_code", "side"])
+    out = p.period_pivot(rows, ["market_id", "brand_id"], ["trx"])
+    growth = F.when(F.col("prev_trx") != 0, F.try_divide(F.col("cur_trx") - F.col("prev_trx"), F.col("prev_trx")) * 100)
+    return out.select("market_id", "brand_id", "bucket_code", "cur_trx", "prev_trx",
+                      round_half_even(growth, 1).alias("growth_pct"))
+
+
 _RX_BUCKETED = """
 bucketed AS (
   SELECT f.*, b.bucket_id, b.bucket_code, b.side
@@ -167,3 +197,24 @@ SELECT sale_date, strftime(sale_date, '%Y%m%d') AS date_text,
        CAST(year(sale_date) * 10000 + month(sale_date) * 100 + day(sale_date) AS INTEGER) AS date_int,
        count(*) AS records
 FROM rx_weekly GROUP BY sale_date"""
+
+FACTOR_COVERAGE_GAPS_SQL = """
+SELECT f.market_id, f.product_id, count(*) AS records, sum(f.trx) AS trx, min(f.sale_date) AS first_sale,
+       max(f.sale_date) AS last_sale,
+       EXISTS (SELECT 1 FROM brand_factors b WHERE b.market_id = f.market_id AND b.product_id = f.product_id)
+         AS has_factors
+FROM rx_weekly f
+WHERE NOT EXISTS (SELECT 1 FROM brand_factors b WHERE b.market_id = f.market_id AND b.product_id = f.product_id
+                  AND f.sale_date >= b.start_date AND f.sale_date <= coalesce(b.end_date, DATE '9999-12-31'))
+GROUP BY f.market_id, f.product_id"""
+
+BUCKET_GROWTH_SQL = f"""WITH {_RX_BUCKETED},
+p AS (
+  SELECT market_id, brand_id, bucket_code,
+    coalesce(sum(trx) FILTER (WHERE side = 'CURR'), 0) AS cur_trx,
+    coalesce(sum(trx) FILTER (WHERE side = 'PREV'), 0) AS prev_trx
+  FROM bucketed GROUP BY market_id, brand_id, bucket_code
+)
+SELECT market_id, brand_id, bucket_code, cur_trx, prev_trx,
+       CASE WHEN prev_trx <> 0 THEN round_even((cur_trx - prev_trx) / prev_trx * 100 * 10, 0) / 10 END AS growth_pct
+FROM p"""

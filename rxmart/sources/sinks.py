@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,8 +11,13 @@ from rxmart.session import scratch_path
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                  mode: str = "overwrite") -> str:
-    """Write a Parquet folder (Snappy), optionally partitioned."""
+                  mode: str = "errorifexists") -> str:
+    """Write a new Parquet folder (Snappy), optionally partitioned.
+
+    By default the folder must not exist yet: outputs never replace files the
+    job did not write itself. Replacing published data is left to the
+    publishing sinks below.
+    """
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -33,6 +40,11 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> s
     return path
 
 
+def new_child(path: str, name: str) -> str:
+    """A new, unique folder name under ``path``."""
+    return f"{path.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
 def _partition_dir(path: str, names: list[str], values: tuple) -> str:
     from urllib.parse import quote
     return path + "".join(f"/{n}={quote(str(v), safe='')}" for n, v in zip(names, values))
@@ -50,7 +62,7 @@ def write_sections(spark: SparkSession, df: DataFrame, path: str, partition_by:
     data_schema = df.drop(*partition_by).schema
     for values in expected:
         if tuple(values) not in present:
-            spark.createDataFrame([], data_schema).write.mode("overwrite") \
+            spark.createDataFrame([], data_schema).write.mode("errorifexists") \
                 .parquet(_partition_dir(path, partition_by, values))
     return path
 
@@ -86,8 +98,8 @@ def append_table(spark: SparkSession, df: DataFrame, table: str) -> None:
 
 def create_external_table(spark: SparkSession, df: DataFrame, table: str, path: str,
                           partition_by: list[str] | None = None) -> None:
-    """Create a Parquet table at an explicit location from ``df``."""
-    writer = df.write.format("parquet").option("path", path).mode("overwrite")
+    """Create a new Parquet table at an explicit, new location from ``df``."""
+    writer = df.write.format("parquet").option("path", path).mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.saveAsTable(table)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rxmart.operators.scd import latest_per_key, same_values, utc_ts
 from rxmart.operators.windows import distributed_row_number
+from rxmart.sources.sinks import new_child
 from rxmart.streaming.sources import run_to_completion, table_stream
 
 APPLIED = ["_applied_at", "_applied_change"]
@@ -17,12 +18,13 @@ APPLIED = ["_applied_at", "_applied_change"]
 class BucketedDimension:
     """A dimension stored in hash buckets of its key, with one manifest per committed version.
 
-    Version ``v`` rewrites only the buckets its changes touch, under
-    ``{root}/v{v}/bucket=k``; its manifest maps every bucket to the folder
-    holding that bucket's current rows. A commit log lists finished versions,
-    so readers always see a complete version and a replayed micro-batch
-    rewrites exactly its own folder. Only manifests (one row per bucket) and
-    the touched bucket numbers reach the driver.
+    Version ``v`` rewrites only the buckets its changes touch, into a new
+    folder ``{root}/v{v}-<id>/bucket=k``; its manifest maps every bucket to
+    the folder holding that bucket's current rows. A commit log lists
+    finished versions with their manifests, so readers always see a complete
+    version, and a replayed micro-batch writes new folders instead of
+    touching old ones. Only manifests (one row per bucket) and the touched
+    bucket numbers reach the driver.
     """
 
     def __init__(self, spark: SparkSession, root: str, key: str, buckets: int = 64):
@@ -35,20 +37,26 @@ class BucketedDimension:
     def bucket_of(self) -> Column:
         return F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)).cast("int")
 
-    def latest_before(self, version: int | None = None) -> int | None:
+    def _log(self):
         try:
-            log = self.spark.read.parquet(self.log)
+            return self.spark.read.parquet(self.log)
         except Exception as exc:
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
                 return None
             raise
+
+    def latest_before(self, version: int | None = None) -> int | None:
+        log = self._log()
+        if log is None:
+            return None
         if version is not None:
             log = log.where(F.col("version") < version)
         row = log.agg(F.max("version")).first()
         return None if row is None or row[0] is None else int(row[0])
 
     def manifest(self, version: int) -> dict[int, str]:
-        rows = self.spark.read.parquet(f"{self.root}/_manifest/v{version}").collect()
+        entry = self._log().where(F.col("version") == version).orderBy("manifest").first()
+        rows = self.spark.read.parquet(entry.manifest).collect()
         return {int(r.bucket): r.path for r in rows}
 
     def read(self, version: int, schema, only: list[int] | None = None) -> DataFrame:
@@ -60,15 +68,17 @@ class BucketedDimension:
 
     def commit(self, rows: DataFrame, version: int, previous: int | None) -> None:
         """Write the rows of the touched buckets as version ``version`` and record its manifest."""
-        folder = f"{self.root}/v{version}"
+        folder = new_child(self.root, f"v{version}")
         staged = rows.withColumn("bucket", self.bucket_of())
-        staged.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(folder)
-        written = {int(r.bucket) for r in staged.select("bucket").distinct().collect()}
+        staged.repartition("bucket").write.mode("errorifexists").partitionBy("bucket").parquet(folder)
+        written = {int(r.bucket) for r in self.spark.read.parquet(folder).select("bucket").distinct().collect()}
         paths = self.manifest(previous) if previous is not None else {}
         paths.update({b: f"{folder}/bucket={b}" for b in written})
+        manifest = new_child(f"{self.root}/_manifest", f"v{version}")
         self.spark.createDataFrame(sorted(paths.items()), "bucket int, path string") \
-            .write.mode("overwrite").parquet(f"{self.root}/_manifest/v{version}")
-        self.spark.createDataFrame([(version,)], "version bigint").write.mode("append").parquet(self.log)
+            .write.mode("errorifexists").parquet(manifest)
+        self.spark.createDataFrame([(version, manifest)], "version bigint, manifest string") \
+            .write.mode("append").parquet(self.log)
 
 
 def upsert_latest(current: DataFrame, changes: DataFrame, key: str, columns: list[str], order: list[str]
@@ -119,11 +129,12 @@ def append_change_log(spark: SparkSession, changes_path: str, log: str, checkpoi
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Land streamed change records in a log partitioned by batch; replays rewrite their own batch."""
     def land(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{log}/batch={batch_id}")
+        batch.write.mode("errorifexists").parquet(new_child(log, f"batch{batch_id:012d}"))
 
     stream = table_stream(spark, changes_path, max_files_per_trigger)
     run_to_completion(stream.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint))
-    return spark.read.parquet(log).drop("batch").dropDuplicates()
+    # A replayed batch lands again in a new folder; identical records collapse here.
+    return spark.read.parquet(f"{log}/*").dropDuplicates()
 
 
 def history_from_changes(base: DataFrame, changes: DataFrame, key: str, tracked: list[str], ts: str, seq: str,

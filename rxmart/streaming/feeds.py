@@ -5,16 +5,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rxmart.sources.sinks import new_child
 from rxmart.streaming.sources import run_to_completion, table_stream, use_disk_backed_state
 
 
 def _snapshot_sink(out: str):
-    """Complete-mode results replace one snapshot folder; a replayed batch rewrites the same result."""
+    """Each complete-mode result is written to a new folder and then recorded in an append-only log.
+
+    A replayed batch writes another folder with the same content; readers
+    take the folder of the highest recorded batch, so nothing is overwritten.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out)
+        spark = batch.sparkSession
+        folder = new_child(out, f"batch{batch_id:012d}")
+        batch.write.mode("errorifexists").parquet(folder)
+        spark.createDataFrame([(batch_id, folder)], "batch bigint, path string").write.mode("append") \
+            .parquet(f"{out}/_commits")
     return write
 
 
+def latest_snapshot(spark: SparkSession, out: str) -> DataFrame:
+    """The snapshot of the highest committed batch (ties: any of its identical replays)."""
+    row = spark.read.parquet(f"{out}/_commits").orderBy(F.col("batch").desc(), F.col("path")).first()
+    return spark.read.parquet(row.path)
+
+
 def weekly_totals_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Distinct records per (market, brand, sale week), maintained as the feed arrives.
@@ -30,7 +45,7 @@ def weekly_totals_stream(spark: SparkSession, source: str, out: str, checkpoint:
     writer = totals.writeStream.outputMode("complete").foreachBatch(_snapshot_sink(out)) \
         .option("checkpointLocation", checkpoint)
     run_to_completion(writer)
-    return spark.read.parquet(out)
+    return latest_snapshot(spark, out)
 
 
 def late_cutoff_stream(spark: SparkSession, source: str, out: str, checkpoint: str, allowed_days: int,
@@ -51,4 +66,4 @@ def late_cutoff_stream(spark: SparkSession, source: str, out: str, checkpoint: s
     writer = totals.writeStream.outputMode("complete").foreachBatch(_snapshot_sink(out)) \
         .option("checkpointLocation", checkpoint)
     run_to_completion(writer)
-    return spark.read.parquet(out).where(F.col("records") > 0)
+    return latest_snapshot(spark, out).where(F.col("records") > 0)

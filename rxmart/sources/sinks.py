@@ -106,5 +106,6 @@ def create_external_table(spark: SparkSession, df: DataFrame, table: str, path:
 
 
 def truncate_table(spark: SparkSession, table: str) -> None:
-    """Empty a table and keep its schema."""
-    spark.sql(f"TRUNCATE TABLE {table}")
+    """Empty a table and keep its schema (also for tables at an explicit location)."""
+    spark.createDataFrame([], spark.table(table).schema).write.insertInto(table, overwrite=True)
+    spark.catalog.refreshTable(table)

@@ -148,3 +148,15 @@ def test_change_stream_over_many_batches_and_a_restart(spark, odd_root):
     got = change_stream_upsert(spark, base, src, target, ckpt, KEY, CHANGE_ORDER, max_files_per_trigger=2)
     want = scd.scd1_merge(base, latest_changes(t).select(*cols), KEY, cols)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_stage_materialize_and_truncate(spark, small_root):
+    import uuid
+    from rxmart.sources.sinks import create_external_table, materialize, truncate_table
+    rx = Tables(spark, small_root).rx_weekly.select("market_id", "trx")
+    stored = materialize(rx, spark, "stage")
+    assert stored.count() == rx.count() and stored.columns == rx.columns
+    name = f"t_{uuid.uuid4().hex[:8]}"
+    create_external_table(spark, rx.limit(4), name, os.path.join(fresh("trunc-"), name))
+    truncate_table(spark, name)
+    assert spark.table(name).count() == 0 and spark.table(name).columns == ["market_id", "trx"]

@@ -1,4 +1,4 @@
-"""Hand-made cases for the semantic decisions, each on a few rows built here."""
+"""Hand-made cases for the semantic decisions, each on a few rows built here (all made up for the tests)."""
 
 import datetime as dt
 

@@ -48,12 +48,53 @@ def weekly_totals_stream(spark: SparkSession, source: str, out: str, checkpoint:
     return latest_snapshot(spark, out)
 
 
+def _closing_sink(out: str, allowed_days: int):
+    """Snapshot sink that also appends each week's totals once, when the week closes.
+
+    A week closes when the latest load seen so far is more than
+    ``allowed_days`` after it: no record loaded later may count for it. The
+    closed weeks of a batch that were not emitted before are appended with
+    the batch id; a replayed batch may append them again, and readers keep
+    the earliest emission per week.
+    """
+    snapshot = _snapshot_sink(out)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        snapshot(batch, batch_id)
+        latest = batch.agg(F.max("_max_load")).first()[0]
+        if latest is None:
+            return
+        closed = batch.where((F.date_add("sale_date", allowed_days) < F.lit(latest)) & (F.col("records") > 0))
+        emitted = final_weeks(spark, out)
+        if emitted is not None:
+            closed = closed.join(emitted.select("market_id", "sale_date"), ["market_id", "sale_date"], "left_anti")
+        closed.drop("_max_load").withColumn("batch", F.lit(batch_id).cast("bigint")) \
+            .write.mode("append").parquet(f"{out}/_final")
+    return write
+
+
+def final_weeks(spark: SparkSession, out: str) -> DataFrame | None:
+    """Weeks emitted as final, each once (its earliest emission)."""
+    try:
+        log = spark.read.parquet(f"{out}/_final")
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            return None
+        raise
+    return log.groupBy("market_id", "sale_date").agg(F.min_by(F.struct("records", "trx", "dropped", "batch"),
+                                                              F.col("batch")).alias("_f")).select(
+        "market_id", "sale_date", "_f.*")
+
+
 def late_cutoff_stream(spark: SparkSession, source: str, out: str, checkpoint: str, allowed_days: int,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Weekly totals counting only records loaded within ``allowed_days`` of their sale week.
 
-    Lateness is judged per record from its own dates, so the outcome does not
-    depend on arrival order; too-late distinct records are counted as dropped.
+    Lateness is judged per record from its own dates, so the totals do not
+    depend on arrival order; too-late distinct records are counted as
+    dropped. Complete totals are kept as a snapshot, and each week is also
+    emitted once to ``{out}/_final`` when it closes (see ``final_weeks``).
     """
     use_disk_backed_state(spark)
     stream = table_stream(spark, source, max_files_per_trigger)
@@ -62,8 +103,9 @@ def late_cutoff_stream(spark: SparkSession, source: str, out: str, checkpoint: s
         .groupBy("market_id", "sale_date").agg(
             F.count_if(F.col("_counted")).alias("records"),
             F.sum(F.when(F.col("_counted"), F.col("trx"))).alias("trx"),
-            F.count_if(~F.col("_counted")).alias("dropped"))
-    writer = totals.writeStream.outputMode("complete").foreachBatch(_snapshot_sink(out)) \
+            F.count_if(~F.col("_counted")).alias("dropped"),
+            F.max("load_date").alias("_max_load"))
+    writer = totals.writeStream.outputMode("complete").foreachBatch(_closing_sink(out, allowed_days)) \
         .option("checkpointLocation", checkpoint)
     run_to_completion(writer)
-    return latest_snapshot(spark, out).where(F.col("records") > 0)
+    return latest_snapshot(spark, out).where(F.col("records") > 0).drop("_max_load")

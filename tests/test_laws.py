@@ -160,3 +160,29 @@ def test_stage_materialize_and_truncate(spark, small_root):
     create_external_table(spark, rx.limit(4), name, os.path.join(fresh("trunc-"), name))
     truncate_table(spark, name)
     assert spark.table(name).count() == 0 and spark.table(name).columns == ["market_id", "trx"]
+
+
+def test_late_cutoff_emits_closed_weeks_once(spark, odd_root):
+    from rxmart.streaming.feeds import final_weeks, late_cutoff_stream
+    rx = Tables(spark, odd_root).rx_weekly
+    src = os.path.join(fresh("late-src-"), "feed")
+    loads = sorted(r.load_date for r in rx.select("load_date").distinct().collect())
+    cuts = [loads[len(loads) * i // 4] for i in range(1, 4)] + [loads[-1]]
+    out, ckpt = os.path.join(fresh("late-out-"), "o"), os.path.join(fresh("late-ckpt-"), "c")
+    lower = None
+    for i, upper in enumerate(cuts):
+        part = rx.where(F.col("load_date") <= upper)
+        if lower is not None:
+            part = part.where(F.col("load_date") > lower)
+        part.coalesce(1).write.mode("append").parquet(src)
+        lower = upper
+        if i == 1:
+            late_cutoff_stream(spark, src, out, ckpt, 28, max_files_per_trigger=1)
+    totals = late_cutoff_stream(spark, src, out, ckpt, 28, max_files_per_trigger=1)
+    finals = final_weeks(spark, out)
+    assert finals is not None and finals.count() > 0
+    # Loads arrived in order, so every week emitted as final equals its complete total.
+    joined = finals.alias("f").join(totals.alias("t"), ["market_id", "sale_date"])
+    assert joined.count() == finals.count()
+    assert joined.where(F.col("f.records") != F.col("t.records")).count() == 0
+    assert finals.groupBy("market_id", "sale_date").count().where(F.col("count") > 1).count() == 0

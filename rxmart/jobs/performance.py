@@ -9,62 +9,16 @@ from rxmart.context import DEFAULT_RUN, RunContext
 from rxmart.functions import level_number
 from rxmart.operators import ranking as rk
 from rxmart.operators import specialty as sp
-from rxmart.operators.eligibility import exclude_opt_outs
-from rxmart.operators.enrich import geo_labels, geo_rows
-from rxmart.operators.joins import broadcast_checked, derived_small
+from rxmart.operators.enrich import geo_labels
+from rxmart.operators.joins import broadcast_checked
 from rxmart.operators.rules import rows_of_kind
+from rxmart.plans.customer_performance import Performance
 from rxmart.sources.tables import Tables, scan_cycle
 
 CUSTOMER_KEYS = sp.CUSTOMER_KEYS
 LIST_KEYS = rk.LIST_KEYS
 
 
-class Performance:
-    """The shared stages of the customer performance job for one set of inputs."""
-
-    def __init__(self, spark: SparkSession, root: str, run: RunContext = DEFAULT_RUN):
-        self.t = Tables(spark, root)
-        self.run = run
-
-    def base(self) -> DataFrame:
-        return sp.base_rows(self.t.specialty_weekly, self.t.geo_closure)
-
-    def metric_rows(self, base: DataFrame | None = None) -> DataFrame:
-        types = rk.brand_type_of_ids(self.t.specialty_weekly, self.t.rule_config)
-        return rk.with_metric(self.base() if base is None else base, types)
-
-    def lists(self, base: DataFrame) -> dict[str, DataFrame]:
-        k = self.run.list_size
-        metric = self.metric_rows(base)
-        ranks = rk.overall_ranks(metric)
-        buckets = self.t.time_buckets
-        return {
-            rk.LIST_ALL: ranks,
-            rk.LIST_TOP: ranks.where(F.col("cur_rank") <= k),
-            rk.LIST_TRENDING_UP: rk.trending(metric, k, up=True),
-            rk.LIST_TRENDING_DOWN: rk.trending(metric, k, up=False),
-            rk.LIST_LAPSED: rk.lapsed_starters(base, k),
-            rk.LIST_FIRST_SCRIPT: rk.first_time_writers(metric, buckets, k),
-        }
-
-    def stacked(self, base: DataFrame) -> DataFrame:
-        lists = self.lists(base)
-        return rk.stack_lists(lists, lists[rk.LIST_ALL])
-
-    def recent(self) -> DataFrame:
-        t = self.t
-        lines = t.purchases.join(broadcast_checked(rk.infusion_brand_texts(t.rule_config)), "brand", "left_semi")
-        lines = exclude_opt_outs(lines, t.prescribers)
-        return rk.recent_purchases(lines, geo_rows(t.geo_closure), self.run.list_size)
-
-    def geo_totals(self) -> DataFrame:
-        rows = scan_cycle(self.t.specialty_weekly, self.run.cycle_id).where(F.col("channel") == "TOTAL")
-        closure = self.t.geo_closure
-        geo = broadcast_checked(derived_small(geo_rows(closure).select("territory_id", "geo_id"), closure))
-        return rows.join(geo, "territory_id").groupBy("bucket_id", "geo_id", "market_id", "brand_id", "data_date") \
-            .agg(F.sum("cur_units").alias("geo_cur_units"), F.sum("cur_infusions").alias("geo_cur_infusions"))
-
-
 def specialty_parent_credit(spark: SparkSession, root: str) -> DataFrame:
     """Totals per customer key after crediting pharmacy sales to parent accounts."""
     rows = sp.credit_parent_accounts(Tables(spark, root).specialty_weekly)

@@ -33,13 +33,14 @@ def weekly_trend(facts: DataFrame, last_week: dt.date, weeks: int, keys: list[st
 
 
 def approx_distinct(facts: DataFrame, keys: list[str], value: str, rsd: float = 0.01,
-                    exact_below: int = 5000) -> DataFrame:
+                    exact_below: int = 200) -> DataFrame:
     """Distinct counts per key from a HyperLogLog++ sketch, exact for small groups.
 
     The sketch is merged map-side, so the estimate costs one small shuffle.
-    Groups whose estimate is below ``exact_below`` are recounted exactly
-    from their own rows (a small share of the volume at scale), so small
-    territories are never misreported.
+    At small counts a sketch can be off by one through register collisions,
+    so groups whose estimate is below ``exact_below`` (twice the largest
+    count that must be exact, far beyond the sketch's error there) are
+    recounted exactly from their own rows: a small share of the volume.
     """
     est = facts.groupBy(*keys).agg(F.approx_count_distinct(value, rsd).alias("_est"))
     small = est.where(F.col("_est") < exact_below).select(*keys)

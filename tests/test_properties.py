@@ -81,3 +81,13 @@ def test_half_even_rounding_matches_python(spark, pairs):
     for (new, old), d in zip(pairs, got):
         want = None if old == 0 else round(((new - old) / old) * 100 * 10) / 10
         assert d == want
+
+
+def test_approx_distinct_is_exact_when_small_and_close_when_large(spark):
+    from rxmart.operators.analytics import approx_distinct
+    big = spark.range(0, 30000).select(F.lit("big").alias("k"), (F.col("id") % 20000).alias("v"))
+    small = spark.range(0, 300).select(F.concat(F.lit("s"), (F.col("id") % 3).cast("string")).alias("k"),
+                                       (F.col("id") % 97).alias("v"))
+    got = {r.k: r.n_distinct for r in approx_distinct(big.unionByName(small), ["k"], "v").collect()}
+    assert got["s0"] == got["s1"] == got["s2"] == 97
+    assert abs(got["big"] - 20000) <= 0.05 * 20000

@@ -21,8 +21,10 @@ def weekly_trend(facts: DataFrame, last_week: dt.date, weeks: int, keys: list[st
     """
     age = F.datediff(F.lit(last_week), F.col("sale_date"))
     x = (F.lit(weeks) - age / 7).cast("int")
+    first = last_week - dt.timedelta(days=7 * (weeks - 1))
     in_window = (age >= 0) & (age < 7 * weeks) & (age % 7 == 0)
-    rows = facts.where(in_window).withColumn("_x", x)
+    rows = facts.where(F.col("sale_date").between(F.lit(first), F.lit(last_week))).where(in_window) \
+        .withColumn("_x", x)
     mean_x = (weeks + 1) / 2.0
     sxx = sum((i - mean_x) ** 2 for i in range(1, weeks + 1))
     y = F.coalesce(F.col(measure), F.lit(0.0))

@@ -28,10 +28,23 @@ def bucket_days(buckets: DataFrame) -> DataFrame:
     return buckets.select("*", F.explode(F.sequence("start_date", "end_date")).alias("_day"))
 
 
+def bucket_span(buckets: DataFrame):
+    """Earliest start and latest end over the buckets: two values from a small table."""
+    return buckets.agg(F.min("start_date"), F.max("end_date")).first()
+
+
 def assign_buckets(facts: DataFrame, buckets: DataFrame, date_col: str = "sale_date",
                    bucket_cols: list[str] | None = None) -> DataFrame:
-    """Repeat each record once per bucket holding its date; records in no bucket drop."""
+    """Repeat each record once per bucket holding its date; records in no bucket drop.
+
+    The facts are first limited to the buckets' overall date span with a plain
+    range predicate, which reaches the Parquet scan and skips row groups (and
+    date partitions) outside every bucket.
+    """
     cols = bucket_cols or ["bucket_id", "bucket_code", "side"]
+    first, last = bucket_span(buckets)
+    if first is not None:
+        facts = facts.where(F.col(date_col).between(F.lit(first), F.lit(last)))
     days = broadcast_checked(bucket_days(buckets).select(F.col("_day").alias(date_col), *cols))
     return facts.join(days, date_col, "inner")
 

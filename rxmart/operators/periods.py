@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rxmart.operators.joins import broadcast_checked, derived_small
+from rxmart.operators.joins import broadcast_checked, derived_small, is_small
 
 OPEN_END = "9999-12-31"
 
@@ -138,8 +138,21 @@ def bucket_market_filter(rows: DataFrame, mapping: DataFrame) -> DataFrame:
     return joined.where(F.coalesce(keep, F.lit(False))).drop("bucket_markets")
 
 
+# Largest id list passed to the scan as an IN predicate.
+MAX_PUSHED_IDS = 10_000
+
+
 def current_buckets_only(rows: DataFrame, buckets: DataFrame) -> DataFrame:
+    """Rows of current-side buckets.
+
+    When the current ids are few (proven by a bounded count of the bucket
+    table) they are passed as an IN predicate, which reaches the Parquet
+    scan; otherwise a broadcast or shuffled semi join does the filtering.
+    """
     ids = derived_small(buckets.where(F.col("side") == "CURR").select("bucket_id").distinct(), buckets)
+    if is_small(ids, MAX_PUSHED_IDS):
+        values = [r.bucket_id for r in ids.collect()]
+        return rows.where(F.col("bucket_id").isin(values))
     return rows.join(broadcast_checked(ids), "bucket_id", "left_semi")
 
 

@@ -15,8 +15,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rxmart.llm.columns import stored
+
 MIN_PAGES = 5
 MIN_SHARE = 0.3
+PARTS = 16  # over which the pages of a host are dealt
 
 ATTRIBUTES = r"""(?:[^>"']|"[^"]*"|'[^']*'|["'])*+"""
 TOKEN = re.compile(rf"""<!--.*?(?:-->|\Z)|<(script|style|textarea|title|iframe|noscript|template|svg)\b({ATTRIBUTES})>(.*?)(?:</\1\s*>|\Z)|<(/?)([a-z][^\s/>]*)({ATTRIBUTES})>|<[!?/][^>]*(?:>|\Z)""", re.S | re.I)
@@ -143,7 +146,7 @@ def host_templates(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: floa
 
     rows = pages.select("host", "html").where(F.col("host").isNotNull()).mapInArrow(hashed, "host string, title long, subtrees array<long>")
     counts = rows.select("host", "title", F.explode("subtrees").alias("subtree")).distinct().groupBy("host", "subtree").agg(F.count(F.lit(1)).alias("n"))
-    many = counts.where(F.col("n") >= min_pages)
+    many = stored(counts.where(F.col("n") >= min_pages), "recurring-subtrees")
     titles = many.where(F.col("subtree") == 0).select("host", F.col("n").alias("titles"))
     return many.where(F.col("subtree") != 0).join(titles, "host").where(F.col("n") >= min_share * F.col("titles")).groupBy("host").agg(F.collect_list("subtree").alias("template"))
 
@@ -162,5 +165,8 @@ def extract(pages: DataFrame) -> DataFrame:
             texts = [Page(source).text(frozenset(template or ())) if source else "" for source, template in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string()), pa.array([len(t) for t in texts], pa.int64())], names=["page_id", "url", "text", "n_chars"])
 
-    joined = known.join(host_templates(known), "host", "left").select("page_id", "url", "html", "template")
+    # Stored, the templates' size is known, and Spark sends them to all tasks if it is small. Else a host's pages spread over parts.
+    templates = stored(host_templates(known), "templates").withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    parted = known.withColumn("part", F.pmod(F.xxhash64("page_id", "url"), F.lit(PARTS)).cast("int"))
+    joined = parted.join(templates, ["host", "part"], "left").select("page_id", "url", "html", "template")
     return joined.mapInArrow(run, "page_id long, url string, text string, n_chars long")

@@ -24,7 +24,7 @@ PERCENT = 75  # similarity from which documents are linked
 TOKENS = 96
 TREES = 12  # a pair at the threshold misses all roots with probability 0.25 ** 12
 LIKELY = 54  # equal tokens from which a pair is examined further; at the threshold 72 are expected
-NODE_DOCS = 1024
+NODE_DOCS = 4096
 NODE_SHINGLES = 2_000_000
 DEPTH = 6
 STEP = 1 << 20

@@ -30,8 +30,9 @@ def fold(c: str | Column) -> Column:
 
 
 def contains_pattern(field: str | Column, pattern: str | Column) -> Column:
-    """Case-sensitive LIKE '%pattern%': '%' is any run of characters, '_' one character."""
-    return F.like(col(field), F.concat(F.lit("%"), col(pattern), F.lit("%")))
+    """Case-sensitive LIKE '%pattern%': '%' is any run of characters, '_' one; a backslash stands for itself."""
+    literal = F.replace(col(pattern), F.lit("\\"), F.lit("\\\\"))
+    return F.like(col(field), F.concat(F.lit("%"), literal, F.lit("%")))
 
 
 def decimal_text(c: str | Column) -> Column:

@@ -10,7 +10,6 @@ from rxmart.functions import level_number
 from rxmart.operators import ranking as rk
 from rxmart.operators import specialty as sp
 from rxmart.operators.enrich import geo_labels
-from rxmart.operators.joins import broadcast_checked
 from rxmart.operators.rules import rows_of_kind
 from rxmart.plans.customer_performance import Performance
 from rxmart.sources.tables import Tables, scan_cycle
@@ -134,7 +133,7 @@ def oral_infusion_brand_split(spark: SparkSession, root: str) -> DataFrame:
             F.when(F.count_if(F.col("attr1") == "ORAL") > 0, F.lit("ORAL")).otherwise(F.lit("INFUSION"))
             .alias("brand_type"))
     pairs = t.specialty_weekly.groupBy("brand_id", "brand").agg(F.count(F.lit(1)).alias("row_count"))
-    return pairs.join(broadcast_checked(types), "brand", "left").select("brand_id", "brand", "brand_type", "row_count")
+    return pairs.join(types, "brand", "left").select("brand_id", "brand", "brand_type", "row_count")
 
 
 def cycle_scan(spark: SparkSession, root: str, run: RunContext = DEFAULT_RUN) -> DataFrame:
@@ -148,10 +147,10 @@ def opt_out_compliance_check(spark: SparkSession, root: str) -> DataFrame:
     """Opted-in specialty rows of customers who opted out in the customer dimension."""
     t = Tables(spark, root)
     out_ids = t.prescribers.where(F.col("opted_out") == F.lit(True)).select("customer_id")
-    rows = t.specialty_weekly.where(F.col("opted_out") == F.lit(False)).join(out_ids, "customer_id", "left_semi")
-    return rows.groupBy("customer_id").agg(F.count(F.lit(1)).alias("row_count"),
-                                           F.count_distinct("brand_id").alias("brands"),
-                                           F.sum("cur_units").alias("cur_units"))
+    sums = t.specialty_weekly.where(F.col("opted_out") == F.lit(False)).groupBy("customer_id", "brand_id").agg(
+        F.count(F.lit(1)).alias("row_count"), F.sum("cur_units").alias("cur_units"))
+    return sums.join(out_ids, "customer_id", "left_semi").groupBy("customer_id").agg(
+        F.sum("row_count").alias("row_count"), F.count("brand_id").alias("brands"), F.sum("cur_units").alias("cur_units"))
 
 
 def stage_audit_counts(spark: SparkSession, root: str, run: RunContext = DEFAULT_RUN) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from rxmart.functions import date_int, date_text, round_half_even
 from rxmart.operators import periods as p
 from rxmart.operators import rules as r
-from rxmart.operators.joins import broadcast_checked, derived_small
 from rxmart.sources.tables import Tables
 
 RX_BUCKETS = ("TERR_SALES", "RX")
@@ -99,7 +98,7 @@ def factor_coverage_gaps(spark: SparkSession, root: str) -> DataFrame:
     lists = p.factor_lists(t.brand_factors)
     d = F.col("sale_date")
     covered = F.exists(F.coalesce(F.col("_factors"), F.array()), lambda x: (x["s"] <= d) & (d <= x["e"]))
-    rows = t.rx_weekly.join(broadcast_checked(derived_small(lists, t.brand_factors)), ["market_id", "product_id"],
+    rows = t.rx_weekly.join(lists, ["market_id", "product_id"],
                             "left")
     gaps = rows.where(~covered)
     return gaps.groupBy("market_id", "product_id").agg(

@@ -47,8 +47,8 @@ def rx_feed_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Accepted and rejected record counts per load date after screening the weekly feed."""
     feed = Tables(spark, root).rx_weekly
     accepted_path, rejected_path = ingest_rx(spark, feed, scratch_path(spark, "rx_ingest"))
-    accepted = spark.read.parquet(accepted_path).groupBy("load_date").agg(F.count(F.lit(1)).alias("accepted"))
-    rejected = spark.read.parquet(rejected_path).groupBy("load_date").agg(F.count(F.lit(1)).alias("rejected"))
+    accepted = spark.read.schema(feed.schema).parquet(accepted_path).groupBy("load_date").agg(F.count(F.lit(1)).alias("accepted"))
+    rejected = spark.read.schema(feed.schema).parquet(rejected_path).groupBy("load_date").agg(F.count(F.lit(1)).alias("rejected"))
     out = accepted.join(rejected, "load_date", "full")
     return out.select(F.col("load_date").cast("date").alias("load_date"),
                       F.coalesce(F.col("accepted"), F.lit(0)).cast("bigint").alias("accepted"),

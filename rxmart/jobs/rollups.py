@@ -9,7 +9,6 @@ from rxmart.operators import enrich as en
 from rxmart.operators import periods as p
 from rxmart.operators import rollups as ro
 from rxmart.operators import rules as r
-from rxmart.operators.joins import broadcast_checked
 from rxmart.operators.windows import join_group_values
 from rxmart.sources.tables import Tables
 
@@ -96,7 +95,7 @@ def summary_territory_max(spark, root: str) -> DataFrame:
 def segment_enrichment(spark, root: str) -> DataFrame:
     """Customer, market and brand family rows with their segments and market specialty."""
     t = Tables(spark, root)
-    fam = broadcast_checked(ro.family_map(t.brand_families))
+    fam = ro.family_map(t.brand_families)
     rows = (t.rx_weekly.where(F.col("customer_id").isNotNull())
             .select("customer_id", "market_id", "brand_id", "market_specialty")
             .join(fam, ["market_id", "brand_id"])
@@ -117,7 +116,7 @@ def territory_brand_share(spark, root: str) -> DataFrame:
     t = Tables(spark, root)
     keys = ["territory_id", "market_id", "sale_date"]
     per_brand = t.rx_weekly.groupBy(*keys, "brand_id").agg(F.coalesce(F.sum("trx"), F.lit(0.0)).alias("trx"))
-    vol = broadcast_checked(ro.in_market_volume(t.brand_families))
+    vol = ro.in_market_volume(t.brand_families)
     joined = per_brand.join(vol, ["market_id", "brand_id"], "left") \
         .withColumn("in_volume", F.coalesce(F.col("in_volume"), F.lit(False)))
     market = F.sum(F.when(F.col("in_volume"), F.col("trx")).otherwise(F.lit(0.0))).alias("market_trx")

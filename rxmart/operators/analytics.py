@@ -7,7 +7,6 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxmart.operators.joins import broadcast_checked
 
 
 def weekly_trend(facts: DataFrame, last_week: dt.date, weeks: int, keys: list[str], measure: str = "trx"
@@ -69,6 +68,6 @@ def factor_name_matches(pairs: DataFrame, factors: DataFrame) -> DataFrame:
     """Factor rows per (market text, product), matching market names ignoring case and blanks."""
     keyed = factors.select(F.lower(F.trim("market")).alias("_m"), "product_id") \
         .groupBy("_m", "product_id").agg(F.count(F.lit(1)).alias("factor_rows"))
-    j = pairs.withColumn("_m", F.lower(F.trim("market"))).join(broadcast_checked(keyed), ["_m", "product_id"], "left")
+    j = pairs.withColumn("_m", F.lower(F.trim("market"))).join(keyed, ["_m", "product_id"], "left")
     return j.select("market", "product_id", F.coalesce(F.col("factor_rows"), F.lit(0)).cast("bigint")
                     .alias("factor_rows"))

@@ -5,22 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxmart.operators.joins import anti_join, broadcast_checked, derived_small, semi_join
 
 
 def restrict_to_universe(facts: DataFrame, universe: DataFrame) -> DataFrame:
     """Keep (territory_id, market_id) pairs of the reporting universe; repeated pairs never repeat rows."""
-    return semi_join(facts, universe, ["territory_id", "market_id"])
+    return facts.join(universe, ["territory_id", "market_id"], "left_semi")
 
 
 def exclude_team_channels(facts: DataFrame, exclusions: DataFrame) -> DataFrame:
     """Drop records whose (team_id, channel_id) is excluded."""
-    return anti_join(facts, exclusions, ["team_id", "channel_id"])
+    return facts.join(exclusions, ["team_id", "channel_id"], "left_anti")
 
 
 def restrict_to_sources(facts: DataFrame, allowed: DataFrame) -> DataFrame:
     """Keep records whose (market_id, source_id) is an allowed source for the market."""
-    return semi_join(facts, allowed, ["market_id", "source_id"])
+    return facts.join(allowed, ["market_id", "source_id"], "left_semi")
 
 
 def route_product_grain(facts: DataFrame, special_markets: DataFrame, families: DataFrame) -> DataFrame:
@@ -29,10 +28,8 @@ def route_product_grain(facts: DataFrame, special_markets: DataFrame, families:
     Both lookups are marker joins against small distinct tables, so the facts
     are scanned once and never multiplied.
     """
-    special = broadcast_checked(derived_small(special_markets.select("market_id", F.lit(True).alias("_special")),
-                                              special_markets))
-    brands = broadcast_checked(derived_small(families.select("market_id", F.col("brand_id").alias("product_id"))
-                                             .distinct().withColumn("_brand", F.lit(True)), families))
+    special = special_markets.select("market_id", F.lit(True).alias("_special"))
+    brands = families.select("market_id", F.col("brand_id").alias("product_id")).distinct().withColumn("_brand", F.lit(True))
     joined = facts.join(special, "market_id", "left").join(brands, ["market_id", "product_id"], "left")
     ordinary_ok = F.col("product_level").isNotNull() & (F.col("product_level") != "PFS")
     keep = F.when(F.col("_special").isNotNull(), F.col("_brand").isNotNull()).otherwise(ordinary_ok)

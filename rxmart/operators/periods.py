@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rxmart.operators.joins import broadcast_checked, derived_small, is_small
 
 OPEN_END = "9999-12-31"
 
@@ -45,7 +44,7 @@ def assign_buckets(facts: DataFrame, buckets: DataFrame, date_col: str = "sale_d
     first, last = bucket_span(buckets)
     if first is not None:
         facts = facts.where(F.col(date_col).between(F.lit(first), F.lit(last)))
-    days = broadcast_checked(bucket_days(buckets).select(F.col("_day").alias(date_col), *cols))
+    days = bucket_days(buckets).select(F.col("_day").alias(date_col), *cols)
     return facts.join(days, date_col, "inner")
 
 
@@ -65,7 +64,7 @@ def apply_factors(facts: DataFrame, factors: DataFrame, date_col: str = "sale_da
         "nrx_count", "nrx_unit", "trx_count", "trx_unit", "nbrx_count")
     cond = ((F.col("market_id") == F.col("_f_market")) & (F.col("product_id") == F.col("_f_product"))
             & (F.col(date_col) >= F.col("_f_start")) & (F.col(date_col) <= F.col("_factor_end")))
-    joined = facts.join(broadcast_checked(derived_small(f, factors)), cond, "left")
+    joined = facts.join(f, cond, "left")
     hit = F.col("_f_start").isNotNull()
 
     def scaled(measure: str, factor: str) -> Column:
@@ -133,27 +132,15 @@ def bucket_order(buckets: DataFrame) -> DataFrame:
 
 def bucket_market_filter(rows: DataFrame, mapping: DataFrame) -> DataFrame:
     """A bucket code named in the mapping is kept only for its listed markets; other codes stay for all."""
-    joined = rows.join(broadcast_checked(mapping), "bucket_code", "left")
+    joined = rows.join(mapping, "bucket_code", "left")
     keep = F.col("bucket_markets").isNull() | F.array_contains(F.col("bucket_markets"), F.col("market_id"))
     return joined.where(F.coalesce(keep, F.lit(False))).drop("bucket_markets")
 
 
-# Largest id list passed to the scan as an IN predicate.
-MAX_PUSHED_IDS = 10_000
-
-
 def current_buckets_only(rows: DataFrame, buckets: DataFrame) -> DataFrame:
-    """Rows of current-side buckets.
-
-    When the current ids are few (proven by a bounded count of the bucket
-    table) they are passed as an IN predicate, which reaches the Parquet
-    scan; otherwise a broadcast or shuffled semi join does the filtering.
-    """
-    ids = derived_small(buckets.where(F.col("side") == "CURR").select("bucket_id").distinct(), buckets)
-    if is_small(ids, MAX_PUSHED_IDS):
-        values = [r.bucket_id for r in ids.collect()]
-        return rows.where(F.col("bucket_id").isin(values))
-    return rows.join(broadcast_checked(ids), "bucket_id", "left_semi")
+    """Rows of current-side buckets."""
+    ids = buckets.where(F.col("side") == "CURR").select("bucket_id").distinct()
+    return rows.join(ids, "bucket_id", "left_semi")
 
 
 def side_sum(measure: str, side: str) -> Column:
@@ -186,7 +173,7 @@ def apply_latest_factor(facts: DataFrame, factors: DataFrame, date_col: str = "s
     (market, product) and picked with array functions, without regrouping
     records (which carry no unique id).
     """
-    lists = broadcast_checked(derived_small(factor_lists(factors), factors))
+    lists = factor_lists(factors)
     d = F.col(date_col)
     joined = facts.join(lists, ["market_id", "product_id"], "left")
     chosen = F.try_element_at(F.filter(F.col("_factors"), lambda x: (x["s"] <= d) & (d <= x["e"])), F.lit(1))

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from rxmart.functions import decimal_text
 from rxmart.operators.enrich import geo_rows
-from rxmart.operators.joins import broadcast_checked
 
 RECORD_KEY = ["customer_id", "territory_id", "product_id", "plan_id", "channel_id", "source_id", "sale_date"]
 
@@ -60,9 +59,9 @@ def orphan_references(facts: DataFrame, closure: DataFrame, families: DataFrame,
     customer set grows with the data, so it is broadcast only under the
     size bound and shuffle-joined beyond it.
     """
-    terr = broadcast_checked(geo_rows(closure).select("territory_id").distinct().withColumn("_t", F.lit(True)))
-    brand = broadcast_checked(families.select("market_id", "brand_id").distinct().withColumn("_b", F.lit(True)))
-    cust = broadcast_checked(customers.select("customer_id").distinct().withColumn("_c", F.lit(True)))
+    terr = geo_rows(closure).select("territory_id").distinct().withColumn("_t", F.lit(True))
+    brand = families.select("market_id", "brand_id").distinct().withColumn("_b", F.lit(True))
+    cust = customers.select("customer_id").distinct().withColumn("_c", F.lit(True))
     j = facts.select("territory_id", "market_id", "brand_id", "customer_id") \
         .join(terr, "territory_id", "left").join(brand, ["market_id", "brand_id"], "left") \
         .join(cust, "customer_id", "left")

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from rxmart.functions import level_number
 from rxmart.operators.enrich import geo_rows
-from rxmart.operators.joins import broadcast_checked, derived_small
 
 CUSTOMER_KEYS = ["bucket_id", "territory_id", "customer_id", "customer_class", "market_id", "brand_id"]
 RANK_GROUP = ["bucket_id", "geo_id", "customer_class", "market_id", "brand_id"]
@@ -56,7 +55,7 @@ def hierarchy_rollup(facts: DataFrame, closure: DataFrame, measures: list[str] =
     """
     terr = facts.groupBy(*CUSTOMER_KEYS).agg(*[F.sum(m).alias(m) for m in measures],
                                              *[F.max(d).alias(d) for d in FIRST_DATES])
-    geo = broadcast_checked(derived_small(geo_rows(closure).select("territory_id", "geo_id", "level"), closure))
+    geo = geo_rows(closure).select("territory_id", "geo_id", "level")
     joined = terr.join(geo, "territory_id", "inner")
     return joined.groupBy("bucket_id", "geo_id", "customer_class", "market_id", "brand_id", "customer_id").agg(
         F.min(level_number("level")).alias("level_no"),

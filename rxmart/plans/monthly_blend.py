@@ -31,8 +31,8 @@ def blend_monthly_feed(weekly: DataFrame, monthly: DataFrame, buckets: DataFrame
     with the same buckets and unioned by column name; ``feed`` tells them apart.
     """
     monthly_markets = r.marked_markets(cfg, "MONTHLY_MARKET")
-    w = e.anti_join(weekly, monthly_markets, "market_id")
-    m = e.semi_join(monthly, monthly_markets, "market_id")
+    w = weekly.join(monthly_markets, "market_id", "left_anti")
+    m = monthly.join(monthly_markets, "market_id", "left_semi")
     wb = prepare(w, cfg, buckets, factors, factor_overlap).withColumn("feed", F.lit("weekly"))
     mb = prepare(m, cfg, buckets, factors, factor_overlap).withColumn("feed", F.lit("monthly"))
     return wb.unionByName(mb, allowMissingColumns=True)

@@ -32,13 +32,15 @@ def rx_reject_reason() -> Column:
 def ingest_rx(spark: SparkSession, feed: DataFrame, out: str) -> tuple[str, str]:
     """Check the schema, then store accepted records by load date and rejected ones in a quarantine.
 
-    The schema check reads no rows. Both outputs come from one scan and one
-    write, partitioned by outcome and load date; ``{out}/outcome=accepted``
-    and ``{out}/outcome=rejected`` are then ordinary partitioned tables.
-    Accepted records are stored unchanged; rejected ones carry reject_reason.
+    The schema check reads no rows. Accepted records are stored unchanged in
+    ``{out}/accepted``, rejected ones with their reject_reason in
+    ``{out}/rejected``, both partitioned by load date. Read them with a schema:
+    a clean feed leaves the quarantine without files.
     """
     require_columns(feed, RX_REQUIRED, "rx feed")
-    screened = feed.withColumn("reject_reason", rx_reject_reason()) \
-        .withColumn("outcome", F.when(F.col("reject_reason").isNull(), F.lit("accepted")).otherwise(F.lit("rejected")))
-    write_parquet(screened.repartition("outcome", "load_date"), out, ["outcome", "load_date"])
-    return f"{out}/outcome=accepted", f"{out}/outcome=rejected"
+    screened = feed.withColumn("reject_reason", rx_reject_reason())
+    outputs = {"accepted": screened.where("reject_reason IS NULL").drop("reject_reason"),
+               "rejected": screened.where("reject_reason IS NOT NULL")}
+    for name, rows in outputs.items():
+        write_parquet(rows.hint("rebalance", "load_date"), f"{out}/{name}", ["load_date"])
+    return f"{out}/accepted", f"{out}/rejected"

@@ -30,9 +30,9 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> s
 
     Uses dynamic partition overwrite, so a re-run of one cycle never touches
     other cycles. Rows are clustered by the partition columns first so that
-    each task writes few files.
+    each task writes few files; a large partition is split over several tasks.
     """
-    (df.repartition(*[F.col(c) for c in partition_by])
+    (df.hint("rebalance", *partition_by)
        .write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_by)
@@ -58,7 +58,7 @@ def write_sections(spark: SparkSession, df: DataFrame, path: str, partition_by:
     per-section row counts of the written output come back to the driver.
     """
     write_parquet(df, path, partition_by)
-    present = {tuple(r) for r in spark.read.parquet(path).select(*partition_by).distinct().collect()}
+    present = {tuple(r) for r in spark.read.schema(df.schema).parquet(path).select(*partition_by).distinct().collect()}
     data_schema = df.drop(*partition_by).schema
     for values in expected:
         if tuple(values) not in present:
@@ -81,12 +81,18 @@ def materialize(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
 def replace_table(spark: SparkSession, df: DataFrame, table: str) -> None:
     """Replace a table's rows with ``df`` in one write, keeping the table's schema.
 
-    Columns are bound by name to the target's order; an INSERT OVERWRITE
-    commits the new files in one job, so readers see the previous rows or the
-    new ones, never a half-written mix. The table is refreshed afterwards.
+    The rows, with columns bound by name, go to a new folder; only when all of
+    them are written does the table's location move there. A failed write
+    leaves the table as it was, and readers see the previous rows or the new
+    ones. The previous files stay. For tables without partitions;
+    ``overwrite_partitions`` replaces parts of others.
     """
-    target_cols = spark.table(table).columns
-    df.select(*target_cols).write.insertInto(table, overwrite=True)
+    if any(c.isPartition for c in spark.catalog.listColumns(table)):
+        raise ValueError(f"{table} is partitioned")
+    target = spark.table(table).schema
+    path = scratch_path(spark, table.replace(".", "_"))
+    write_parquet(df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in target]), path)
+    spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
     spark.catalog.refreshTable(table)
 
 

@@ -16,8 +16,7 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
 
 
 # Fixed lookup tables: configuration and dimensions whose size does not
-# grow with the facts. They are cached once per session, so the many small
-# lookups and size checks derived from them read memory, not storage.
+# grow with the facts, which a session may cache.
 REFERENCE_TABLES = frozenset({"rule_config", "time_buckets", "brand_factors", "brand_families", "geo_closure"})
 
 
@@ -29,11 +28,10 @@ class Tables:
     the same jobs run against a metastore.
     """
 
-    def __init__(self, spark: SparkSession, root: str, cache_reference: bool = False, spread: bool = True):
+    def __init__(self, spark: SparkSession, root: str, cache_reference: bool = False):
         self.spark = spark
         self.root = root.rstrip("/")
         self.cache_reference = cache_reference
-        self.spread = spread
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}.parquet"
@@ -45,8 +43,6 @@ class Tables:
             df = read_parquet(self.spark, self.path(name))
         if self.cache_reference and name in REFERENCE_TABLES:
             df = df.cache()
-        elif self.spread and name not in REFERENCE_TABLES:
-            df = spread_scan(df)
         return df
 
     def __getattr__(self, name: str) -> DataFrame:
@@ -55,23 +51,6 @@ class Tables:
         return self[name]
 
 
-def spread_scan(df: DataFrame) -> DataFrame:
-    """Spread a fact scan that yields fewer splits than the cluster has cores.
-
-    A table stored as a few large row groups is read by a few tasks, and every
-    narrow step after the scan (filters, broadcast joins, projections) would
-    run on them alone. Only such under-split scans are redistributed; a scan
-    that already has enough splits (any large table) is left as it is, so big
-    inputs never pay an extra shuffle.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        return df
-    return df.repartition(cores) if splits < cores else df
-
-
 def require_columns(df: DataFrame, required: dict[str, DataType | None], what: str = "input") -> DataFrame:
     """Check names and types from the schema alone, before any row is read."""
     fields = {f.name: f.dataType for f in df.schema.fields}

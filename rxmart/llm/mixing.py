@@ -157,7 +157,7 @@ def mixed_documents(docs: DataFrame, **how) -> DataFrame:
     that pass; taken whole, its text is unchanged. ``n_chars``, if there, is counted anew. A document
     without words, or none of whose words are drawn, doesn't appear.
     """
-    placed, spans = taken_spans(docs, **how)
+    placed, spans = taken_spans(docs.select(F.struct("*").alias("_row"), "doc_id", "text", "source"), **how)
     parts = spans.groupBy(*KEY).agg(F.array_sort(F.collect_list(F.struct("first", "last", "uses"))).alias("_spans"), F.max("uses").alias("_most"))
     passes = placed.where(F.col("size") > 0).join(parts, KEY).withColumn("_pass", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_most"))))
     chosen = F.filter("_spans", lambda s: s["uses"] >= F.col("_pass"))
@@ -166,4 +166,5 @@ def mixed_documents(docs: DataFrame, **how) -> DataFrame:
     cut = F.concat_ws("", F.flatten(F.transform(F.col("_chosen"), lambda s: F.slice(F.col("_words"), (s["first"] + 1).cast("int"), (s["last"] - s["first"]).cast("int")))))
     text = F.when(F.col("_whole"), F.col("text")).otherwise(cut)
     out = passes.withColumns({"_chosen": chosen, "_whole": whole, "_words": F.when(~whole, words)}).withColumn("text", text)
-    return out.select(*[F.length("text").cast("long").alias(c) if c == "n_chars" else F.col(c) for c in docs.columns])
+    anew = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return out.select(*[anew.get(c, F.col("_row")[c]).alias(c) for c in docs.columns])

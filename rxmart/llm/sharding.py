@@ -87,10 +87,10 @@ def reshard(docs: DataFrame, old_shard: str | Column, shards: int, size: Column,
 
     Returns the rows as read from their new places, with ``shard`` and ``slot`` (gapless from 0). Null
     counts as an old shard of its own. ``order`` names the columns that order the rows of a block;
-    equal rows are interchangeable. ``shard``, ``slot`` and names that begin with ``_`` must not be in use;
-    other columns stay as they are. An empty table gives no rows.
+    equal rows are interchangeable. Columns named ``shard`` and ``slot`` are replaced,
+    others stay as they are. An empty table gives no rows.
     """
-    spark = docs.sparkSession
+    spark, docs = docs.sparkSession, docs.drop("shard", "slot")
     old = old_shard if isinstance(old_shard, Column) else F.col(old_shard)
     rows = docs.withColumns({"_old": old.cast("string"), "_block": F.pmod(F.xxhash64(*order), F.lit(blocks)).cast("int")})
     found = rows.groupBy("_old", "_block").agg(F.sum(size).cast("long").alias("bytes"), F.count(F.lit(1)).alias("n")).collect()  # old shards x blocks at most

@@ -10,8 +10,11 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from rxmart.llm.columns import stored, utf8
 
 WORD = r"[^\x20\x09-\x0D]+"
 BLOCK_WORDS = 64
@@ -20,6 +23,7 @@ PASSES = 3
 CHUNKS = 1024  # parts in which a source's stream is laid out
 DRAWS = 1 << 16
 ROUNDS = 24
+BATCH_BYTES = 1 << 24  # of text that leave a task at once
 
 
 def targets(sizes: list[int], weights: list[float], passes: float = PASSES) -> list[float]:
@@ -71,16 +75,26 @@ def permute(at: np.ndarray, n: int, key: int) -> np.ndarray:
     return x
 
 
-def laid_out(docs: DataFrame) -> tuple[DataFrame, list[str | None], list[int]]:
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` stored with a row number ``_id`` of its own; the number holds as the stored rows don't change."""
+    return stored(docs.withColumn("_id", F.monotonically_increasing_id()), "mix-rows")
+
+
+def measured(doc_id: str, text: str, source: str) -> list[Column]:
+    """What laying out a row needs: its id, source, words (``size``) and a hash that orders rows with equal ids."""
+    size = F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
+    return [F.col(doc_id).alias("doc_id"), F.col(source).alias("source"), size.alias("size"), F.xxhash64(text).alias("_tie")]
+
+
+def laid_out(rows: DataFrame) -> tuple[DataFrame, list[str | None], list[int]]:
     """Every row with its place in its source's word stream; the sources (code point order, null last) and their words.
 
-    Adds ``size`` and, as the row's key, ``_source``, ``_chunk`` and ``_number``; ``_start`` is its first word.
-    The stream is laid out in ``CHUNKS`` parts, so no task holds a whole source.
+    Takes the ``measured`` columns, which are small: texts take no part. Adds the source's number
+    ``_source`` and the row's first word ``_start``. The stream is laid out in ``CHUNKS`` parts, so no
+    task holds a whole source.
     """
-    spark = docs.sparkSession
-    rows = docs.withColumns({
-        "size": F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long"), "_tie": F.xxhash64("text"),
-        "_chunk": F.pmod(F.xxhash64("doc_id", "text"), F.lit(CHUNKS)).cast("int")})
+    spark = rows.sparkSession
+    rows = rows.withColumn("_chunk", F.pmod(F.xxhash64("doc_id", "_tie"), F.lit(CHUNKS)).cast("int"))
     sums = rows.groupBy("source", "_chunk").agg(F.sum("size").alias("words")).toPandas()  # sources x CHUNKS at most
     names = sorted({s for s in sums["source"] if isinstance(s, str)}) + [None] * bool(sums["source"].isna().any())
     number = {s: i for i, s in enumerate(names)}
@@ -89,11 +103,11 @@ def laid_out(docs: DataFrame) -> tuple[DataFrame, list[str | None], list[int]]:
     sums["_before"] = sums.groupby("_source")["words"].cumsum() - sums["words"]
     parts = spark.createDataFrame(list(zip([names[i] for i in sums["_source"]], *(sums[c].tolist() for c in ("_source", "_chunk", "_before")))),
                                   "_name string, _source int, _part int, _before long")
-    order = Window.partitionBy("source", "_chunk").orderBy("doc_id", "_tie")
+    order = Window.partitionBy("source", "_chunk").orderBy("doc_id", "_tie", "_id")
     before = F.coalesce(F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    placed = rows.withColumns({"_number": F.row_number().over(order), "_within": before}) \
+    placed = rows.withColumn("_within", before) \
         .join(F.broadcast(parts), F.col("source").eqNullSafe(F.col("_name")) & (F.col("_chunk") == F.col("_part"))) \
-        .withColumn("_start", F.col("_before") + F.col("_within")).drop("_name", "_part", "_before", "_within", "_tie")
+        .withColumn("_start", F.col("_before") + F.col("_within")).drop("_name", "_part", "_before", "_within", "_tie", "_chunk")
     words = sums.groupby("_source")["words"].sum() if len(sums) else {}
     return placed, names, [int(words[i]) for i in range(len(names))]
 
@@ -119,25 +133,23 @@ def draws(spark, words: list[int], wanted: list[float], block: int = BLOCK_WORDS
     return table.repartition(F.col("shard"), F.col("source"), F.col("first")).mapInArrow(expand, "_source int, _block long, shard int, slot long")
 
 
-def taken_spans(docs: DataFrame, weights=lambda i: i % 3 + 1, block: int = BLOCK_WORDS, shards: int = SHARDS, seed: int = 0) -> tuple[DataFrame, DataFrame]:
+def taken_spans(rows: DataFrame, weights=lambda i: i % 3 + 1, block: int = BLOCK_WORDS, shards: int = SHARDS, seed: int = 0) -> tuple[DataFrame, DataFrame]:
     """The rows laid out, with their source's size and target, and a row per document part and block.
 
-    ``weights`` gives a source's weight by its position. Parts have the document's key, the words
+    ``weights`` gives a source's weight by its position. Parts have the document's ``_id``, the words
     ``first`` to ``last`` (exclusive) of it that lie in the block, and how often the mix ``uses`` them.
     """
-    placed, names, words = laid_out(docs)
+    placed, names, words = laid_out(rows)
     wanted = targets(words, [weights(i) for i in range(len(names))])
-    known = docs.sparkSession.createDataFrame([(i, w, float(t)) for i, (w, t) in enumerate(zip(words, wanted))], "_source int, source_size long, target double")
+    known = rows.sparkSession.createDataFrame([(i, w, float(t)) for i, (w, t) in enumerate(zip(words, wanted))], "_source int, source_size long, target double")
     placed = placed.join(F.broadcast(known), "_source")
-    end = F.col("_start") + F.greatest(F.col("size"), F.lit(1)) - 1
-    pieces = placed.select("_source", "_chunk", "_number", "_start", "size", F.explode(F.sequence(F.floor(F.col("_start") / block), F.floor(end / block))).alias("_block"))
-    used = draws(docs.sparkSession, words, wanted, block, shards, seed).groupBy("_source", "_block").agg(F.count(F.lit(1)).alias("uses"))
+    end = F.col("_start") + F.col("size") - 1
+    pieces = placed.where(F.col("size") > 0).select("_source", "_id", "_start", "size", F.explode(F.sequence(F.floor(F.col("_start") / block), F.floor(end / block))).alias("_block"))
+    used = draws(rows.sparkSession, words, wanted, block, shards, seed).groupBy("_source", "_block").agg(F.count(F.lit(1)).alias("uses"))
     first = F.greatest(F.col("_block") * block - F.col("_start"), F.lit(0))
     last = F.least((F.col("_block") + 1) * block - F.col("_start"), F.col("size"))
-    return placed, pieces.join(used, ["_source", "_block"]).select("_source", "_chunk", "_number", first.alias("first"), last.alias("last"), "uses")
-
-
-KEY = ["_source", "_chunk", "_number"]
+    # The draws grow out of a few rows, whose size would wrongly suggest a broadcast.
+    return placed, pieces.join(used.hint("merge"), ["_source", "_block"]).select("_id", first.alias("first"), last.alias("last"), "uses")
 
 
 def mix_counts(docs: DataFrame, **how) -> DataFrame:
@@ -145,9 +157,39 @@ def mix_counts(docs: DataFrame, **how) -> DataFrame:
 
     A text without words, or null, has size 0 and nothing is taken from it. Takes the options of ``taken_spans``.
     """
-    placed, spans = taken_spans(docs.select("doc_id", "text", "source"), **how)
-    taken = spans.groupBy(*KEY).agg(F.sum((F.col("last") - F.col("first")) * F.col("uses")).alias("taken"))
-    return placed.drop("text").join(taken, KEY, "left").select("doc_id", "source", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
+    placed, spans = taken_spans(numbered(docs.select(*measured("doc_id", "text", "source"))), **how)
+    taken = spans.groupBy("_id").agg(F.sum((F.col("last") - F.col("first")) * F.col("uses")).alias("taken"))
+    return placed.join(taken, "_id", "left").select("doc_id", "source", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
+
+
+def cut_text(text: np.ndarray, spans: list[dict]) -> list[bytes]:
+    """The text once for each pass over any of its words, with the words taken in that pass.
+
+    ``text`` is UTF-8. A word takes the white space before it along; taken whole, the text is unchanged.
+    """
+    gap = (text == 32) | ((text >= 9) & (text <= 13))
+    ends = np.concatenate([[0], np.flatnonzero(~gap & np.append(gap[1:], True)) + 1])
+    out = []
+    for turn in range(1, max(s["uses"] for s in spans) + 1):
+        taken = [s for s in spans if s["uses"] >= turn]
+        whole = sum(s["last"] - s["first"] for s in taken) == len(ends) - 1
+        out.append(text.tobytes() if whole else b"".join(text[ends[s["first"]]:ends[s["last"]]].tobytes() for s in taken))
+    return out
+
+
+def cut_documents(batches):
+    """Arrow batches of (spans, text, other columns) to batches of (text, other columns), a row per pass."""
+    for batch in batches:
+        raw, ends = utf8(batch.column(1))
+        rows, texts, held = [], [], 0
+        for i in range(batch.num_rows):
+            found = cut_text(raw[ends[i]:ends[i + 1]], batch.column(0)[i].as_py())
+            rows += [i] * len(found)
+            texts += found
+            held += sum(map(len, found))
+            if held >= BATCH_BYTES or i == batch.num_rows - 1:
+                yield pa.RecordBatch.from_arrays([pa.array(texts, pa.binary()).cast(pa.string()), batch.column(2).take(pa.array(rows))], names=["text", "_rest"])
+                rows, texts, held = [], [], 0
 
 
 def mixed_documents(docs: DataFrame, **how) -> DataFrame:
@@ -157,14 +199,11 @@ def mixed_documents(docs: DataFrame, **how) -> DataFrame:
     that pass; taken whole, its text is unchanged. ``n_chars``, if there, is counted anew. A document
     without words, or none of whose words are drawn, doesn't appear.
     """
-    placed, spans = taken_spans(docs.select(F.struct("*").alias("_row"), "doc_id", "text", "source"), **how)
-    parts = spans.groupBy(*KEY).agg(F.array_sort(F.collect_list(F.struct("first", "last", "uses"))).alias("_spans"), F.max("uses").alias("_most"))
-    passes = placed.where(F.col("size") > 0).join(parts, KEY).withColumn("_pass", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_most"))))
-    chosen = F.filter("_spans", lambda s: s["uses"] >= F.col("_pass"))
-    whole = F.aggregate(chosen, F.lit(0).cast("long"), lambda n, s: n + s["last"] - s["first"]) == F.col("size")
-    words = F.regexp_extract_all("text", F.lit(rf"([\x20\x09-\x0D]*{WORD})"), F.lit(1))
-    cut = F.concat_ws("", F.flatten(F.transform(F.col("_chosen"), lambda s: F.slice(F.col("_words"), (s["first"] + 1).cast("int"), (s["last"] - s["first"]).cast("int")))))
-    text = F.when(F.col("_whole"), F.col("text")).otherwise(cut)
-    out = passes.withColumns({"_chosen": chosen, "_whole": whole, "_words": F.when(~whole, words)}).withColumn("text", text)
+    rest = F.struct(*[c for c in docs.columns if c != "text"]).alias("_rest")
+    rows = numbered(docs.select("text", rest))
+    _, spans = taken_spans(rows.select("_id", *measured("_rest.doc_id", "text", "_rest.source")), **how)
+    parts = spans.groupBy("_id").agg(F.array_sort(F.collect_list(F.struct("first", "last", "uses"))).alias("_spans"))
+    schema = StructType([rows.schema["text"], rows.schema["_rest"]])
+    out = rows.join(parts, "_id").select("_spans", "text", "_rest").mapInArrow(cut_documents, schema)
     anew = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
-    return out.select(*[anew.get(c, F.col("_row")[c]).alias(c) for c in docs.columns])
+    return out.select(*[anew.get(c, F.col("_rest")[c]).alias(c) for c in docs.columns])

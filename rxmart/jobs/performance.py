@@ -114,13 +114,13 @@ def purchase_bucket_scaffold(spark: SparkSession, root: str, run: RunContext = D
 def stacked_customer_lists(spark: SparkSession, root: str, run: RunContext = DEFAULT_RUN) -> DataFrame:
     """All labelled lists stacked, each row with the overall ranks."""
     perf = Performance(spark, root, run)
-    return perf.stacked(perf.base())
+    return perf.stacked(perf.stored_base())
 
 
 def geo_totals_attach(spark: SparkSession, root: str, run: RunContext = DEFAULT_RUN) -> DataFrame:
     """Stacked list rows with the current cycle's geography totals."""
     perf = Performance(spark, root, run)
-    stacked = perf.stacked(perf.base())
+    stacked = perf.stacked(perf.stored_base())
     out = stacked.join(perf.geo_totals(), ["bucket_id", "geo_id", "market_id", "brand_id"], "inner")
     return out.select("list_label", *LIST_KEYS, "data_date", "geo_cur_units", "geo_cur_infusions")
 
@@ -158,7 +158,7 @@ def stage_audit_counts(spark: SparkSession, root: str, run: RunContext = DEFAULT
     perf = Performance(spark, root, run)
     s = perf.t.specialty_weekly
     opted = sp.opted_in_rows(s)
-    base = perf.base()
+    base = perf.stored_base()
     stages = [
         ("input", s),
         ("opted_in_total", opted.where(F.col("channel") == "TOTAL")),

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,9 @@ MAGIC = b"DACIDS01"
 BLOCK = 512
 END_ID = 0
 FILE_IDS = 4_000_000
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 1_000_000
+JOINED_WORDS = 1000
+BLANK = "\u0120"  # how byte-level vocabularies write a blank
 
 
 def pack(ids: np.ndarray) -> list[bytes]:
@@ -108,28 +111,40 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        vocabulary = self.tokenizer.get_vocab()
+        self.begins = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.begins[[i for token, i in vocabulary.items() if token.startswith(BLANK)]] = True
         self.forget()
 
     def forget(self) -> None:
         self.places: dict[str, int] = {}
         self.flat, self.starts, self.lengths = np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.int64)
 
+    def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the words, each with a blank before it, and their number by word; -1 for one that doesn't stand alone.
+
+        Many words go to the tokenizer as one text. Only a word's first id begins with a blank.
+        """
+        alone = np.fromiter((bool(w) and not w[0].isspace() for w in words), bool, len(words))
+        good = [w for w, ok in zip(words, alone.tolist()) if ok]
+        texts = [" " + " ".join(good[i:i + JOINED_WORDS]) for i in range(0, len(good), JOINED_WORDS)]
+        encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        ids = np.concatenate([np.zeros(0, np.uint32), *(np.array(e.ids, np.uint32) for e in encoded)])
+        lengths = np.full(len(words), -1, np.int64)
+        lengths[alone] = np.diff(np.append(np.flatnonzero(self.begins[ids]), len(ids)))
+        return ids, lengths
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         if len(self.places) > KNOWN_WORDS:
             self.forget()
         words = [[text[:cut], *text[cut + 1:].split(" ")] if (cut := text.find(" ")) >= 0 else [text] for text in texts]
         new: dict[str, None] = dict.fromkeys(w for row in words for w in row[1:] if w not in self.places)
         if new:
-            encoded = self.tokenizer.encode_batch_fast([f" {w}" for w in new], add_special_tokens=False)
-            ids = [e.ids for e in encoded]
-            lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-            for place, w in enumerate(new, len(self.places)):
-                self.places[w] = place
-            lengths[[not w or w[0].isspace() for w in new]] = -1
-            kept = [i for i, n in zip(ids, lengths.tolist()) if n >= 0]
+            ids, lengths = self.encode_words(list(new))
+            self.places.update(zip(new, range(len(self.places), len(self.places) + len(new))))
             self.starts = np.concatenate([self.starts, len(self.flat) + np.cumsum(np.maximum(lengths, 0)) - np.maximum(lengths, 0)])
             self.lengths = np.concatenate([self.lengths, lengths])
-            self.flat = np.concatenate([self.flat, *(np.array(i, np.uint32) for i in [[x for row in kept for x in row]])])
+            self.flat = np.concatenate([self.flat, ids])
         heads = self.tokenizer.encode_batch_fast([row[0] for row in words], add_special_tokens=False)
         out = []
         for text, row, head in zip(texts, words, heads):
@@ -145,6 +160,12 @@ class WordEncoder:
         return out
 
 
+@lru_cache(maxsize=1)
+def word_encoder(path: str) -> WordEncoder:
+    """The encoder of this Python process; tasks that follow each other in it share the words already encoded."""
+    return WordEncoder(path)
+
+
 def write_tokens(docs: DataFrame, tokenizer: str, folder: str, end_id: int = END_ID, file_ids: int = FILE_IDS) -> DataFrame:
     """Encode ``text`` (null: empty) in ascending ``doc_id`` order, ``end_id`` after each document.
 
@@ -154,7 +175,7 @@ def write_tokens(docs: DataFrame, tokenizer: str, folder: str, end_id: int = END
     """
 
     def write(batches):
-        encoder, part, segment = WordEncoder(tokenizer), TaskContext.get().partitionId(), 0
+        encoder, part, segment = word_encoder(tokenizer), TaskContext.get().partitionId(), 0
         ids, rows, held = [], [], 0
 
         def flush():

@@ -7,10 +7,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rxmart.jobs.rollups import reporting_grain
+from rxmart.operators.eligibility import market_shard
+from rxmart.operators.quality import current_records
 from rxmart.session import scratch_path
 from rxmart.sources.ingest import ingest_rx
-from rxmart.sources.sinks import create_external_table, overwrite_partitions, replace_table
-from rxmart.sources.tables import Tables, scan_cycle
+from rxmart.sources.sinks import add_partitions, create_external_table, overwrite_partitions, replace_table
+from rxmart.sources.tables import Tables, register_table, scan_cycle
 
 CYCLE_PARTITIONS = ["data_date", "cycle_id"]
 
@@ -55,6 +58,69 @@ def rx_feed_ingest(spark: SparkSession, root: str) -> DataFrame:
                       F.coalesce(F.col("rejected"), F.lit(0)).cast("bigint").alias("rejected"))
 
 
+def publish_shard(spark: SparkSession, source: str, target: str, market: str) -> None:
+    """Roll up one market of the ``source`` table to the reporting grain and add it to the ``target`` table.
+
+    ``target`` is partitioned by market_id. A shard that runs again replaces its own rows and no others.
+    """
+    rows = reporting_grain(market_shard(spark.table(source), [market]))
+    add_partitions(spark, rows, target)
+
+
+def market_shard_append(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the weekly facts market by market into one table, the first market twice; totals per market."""
+    run = uuid.uuid4().hex[:10]
+    source = register_table(spark, Tables(spark, root).path("rx_weekly"), f"rx_weekly_{run}")
+    target = f"weekly_facts_{run}"
+    empty = spark.createDataFrame([], reporting_grain(spark.table(source)).schema)
+    create_external_table(spark, empty, target, scratch_path(spark, target), ["market_id"])
+    markets = sorted(r.market_id for r in spark.table(source).select("market_id").distinct().collect())
+    for market in [*markets, *markets[:1]]:
+        publish_shard(spark, source, target, market)
+    return spark.table(target).groupBy("market_id").agg(
+        F.count(F.lit(1)).alias("row_count"), F.sum("records").alias("records"), F.sum("trx").alias("trx"))
+
+
+def weekly_totals(facts: DataFrame) -> DataFrame:
+    """Current records per sale week, market and brand."""
+    return current_records(facts, ["market_id", "brand_id"]).groupBy("sale_date", "market_id", "brand_id").agg(
+        F.sum("records").alias("records"), F.sum("nrx").alias("nrx"), F.sum("trx").alias("trx"))
+
+
+def refresh_weeks(facts: DataFrame, load: DataFrame, target: str) -> None:
+    """Recompute the published totals of the sale weeks that ``load`` touches; other weeks' files stay as they are."""
+    weeks = load.select("sale_date").distinct()
+    totals = weekly_totals(facts.join(weeks, "sale_date", "left_semi"))
+    overwrite_partitions(totals.withColumn("refreshed", F.lit(True)), target, ["sale_date"])
+
+
+def weekly_totals_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly totals published before the latest load, then refreshed for the weeks that this load touches."""
+    rx = Tables(spark, root).rx_weekly
+    latest = F.col("load_date") == F.lit(rx.agg(F.max("load_date")).first()[0]).cast("date")
+    target = scratch_path(spark, "weekly_totals")
+    published = weekly_totals(rx.where(~latest)).withColumn("refreshed", F.lit(False))
+    overwrite_partitions(published, target, ["sale_date"])
+    refresh_weeks(rx, rx.where(latest), target)
+    return spark.read.schema(published.schema).parquet(target).select(*published.columns)
+
+
+MARKET_SHARD_APPEND_SQL = """
+SELECT market_id, count(*) AS row_count, CAST(sum(records) AS BIGINT) AS records, sum(trx) AS trx
+FROM (SELECT market_id, count(*) AS records, sum(trx) AS trx FROM rx_weekly
+      GROUP BY customer_id, territory_id, market_id, brand_id, product_id, plan_id, channel_id, sale_date)
+GROUP BY market_id"""
+
+WEEKLY_TOTALS_REFRESH_SQL = """
+WITH d AS (SELECT DISTINCT * FROM rx_weekly),
+current AS (
+  SELECT * FROM d QUALIFY load_date = max(load_date) OVER (
+    PARTITION BY customer_id, territory_id, product_id, plan_id, channel_id, source_id, sale_date)
+)
+SELECT sale_date, market_id, brand_id, count(*) AS records, sum(nrx) AS nrx, sum(trx) AS trx,
+  sale_date IN (SELECT sale_date FROM d WHERE load_date = (SELECT max(load_date) FROM d)) AS refreshed
+FROM current GROUP BY sale_date, market_id, brand_id"""
+
 PERFORMANCE_CYCLE_PUBLISH_SQL = """
 SELECT data_date, cycle_id, count(*) AS row_count, sum(cur_units) AS cur_units
 FROM specialty_weekly GROUP BY data_date, cycle_id"""

@@ -19,12 +19,16 @@ SPREAD_FLAGS = ["flag_no_see", "flag_deceased", "flag_compliance", "flag_state_l
                 "is_target"]
 
 
-def grain_rollup(spark, root: str) -> DataFrame:
+def reporting_grain(rx: DataFrame) -> DataFrame:
     """One row per reporting grain: summed measures, OR-ed flags, latest load."""
-    rx = Tables(spark, root).rx_weekly
     return ro.rollup_to_grain(rx, GRAIN, ["nrx", "trx"], ["is_target", "opted_out"], ["load_date"])
 
 
+def grain_rollup(spark, root: str) -> DataFrame:
+    """The weekly facts at their reporting grain."""
+    return reporting_grain(Tables(spark, root).rx_weekly)
+
+
 def feed_full_merge(spark, root: str) -> DataFrame:
     """Aggregated prescription and new-to-brand feeds merged with a null-safe full outer match."""
     t = Tables(spark, root)

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rxmart.context import DEFAULT_RUN, RunContext
 from rxmart.jobs.dimensions import CHANGE_ORDER, KEY, shared_columns, tracked_columns
+from rxmart.operators.eligibility import opted_in
 from rxmart.session import scratch_path
-from rxmart.sources.tables import Tables
+from rxmart.sources.tables import Tables, register_table
 from rxmart.streaming import dimensions as sd
 from rxmart.streaming import feeds
 
@@ -46,6 +50,26 @@ def prescriber_history_stream(spark: SparkSession, root: str, run: RunContext =
     return hist
 
 
+def new_writer_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Opted-in prescribers with their first new-to-brand sale of each brand, from the streamed feed."""
+    t = Tables(spark, root)
+    people = opted_in(t.prescribers.where(F.col("customer_class") == "HCP"))
+    feed = register_table(spark, t.path("nbrx_weekly"), f"nbrx_weekly_{uuid.uuid4().hex[:10]}")
+    out = feeds.first_sales_stream(spark, feed, people, scratch_path(spark, "first_sales"), scratch_path(spark, "first_sales_ckpt"))
+    return out.select("customer_id", "brand_id", "first_sale_date", "territory_id", "first_nbrx")
+
+
+NEW_WRITER_ALERTS_SQL = """
+WITH counted AS (
+  SELECT DISTINCT n.* FROM nbrx_weekly n
+  WHERE nbrx > 0 AND customer_id IN (SELECT customer_id FROM prescribers WHERE customer_class = 'HCP' AND NOT opted_out)
+),
+per_territory AS (
+  SELECT customer_id, brand_id, sale_date, territory_id, sum(nbrx) AS first_nbrx FROM counted GROUP BY ALL
+)
+SELECT customer_id, brand_id, sale_date AS first_sale_date, territory_id, first_nbrx FROM per_territory
+QUALIFY row_number() OVER (PARTITION BY customer_id, brand_id ORDER BY sale_date, territory_id) = 1"""
+
 RX_STREAM_WEEKLY_TOTALS_SQL = """
 SELECT market_id, brand_id, sale_date, count(*) AS records, sum(trx) AS trx
 FROM (SELECT DISTINCT * FROM rx_weekly) GROUP BY market_id, brand_id, sale_date"""

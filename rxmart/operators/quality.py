@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxmart.functions import decimal_text
@@ -30,6 +30,18 @@ def current_view(facts: DataFrame, key: list[str] = RECORD_KEY) -> DataFrame:
     return latest.select(*key, "_latest.*")
 
 
+def current_records(facts: DataFrame, also: list[str], key: list[str] = RECORD_KEY) -> DataFrame:
+    """The distinct records of each key's latest load, added up per key and the columns of ``also``.
+
+    Unlike ``current_view``, records of one key and load that differ in ``also`` (say their market)
+    stay apart. The window sees the few loads of a key, already summed.
+    """
+    per_load = distinct_records_by_key(facts, key).groupBy(*key, *also, "load_date").agg(
+        F.count(F.lit(1)).alias("records"), F.sum("nrx").alias("nrx"), F.sum("trx").alias("trx"))
+    latest = F.max("load_date").over(Window.partitionBy(*key))
+    return per_load.withColumn("_latest", latest).where(F.col("load_date") == F.col("_latest")).drop("_latest")
+
+
 def restatements(facts: DataFrame, key: list[str] = RECORD_KEY, group: list[str] = ("sale_date", "brand_id")
                  ) -> DataFrame:
     """First-delivered versus latest volume per key, summed per sale week and brand."""

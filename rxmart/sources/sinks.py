@@ -102,6 +102,17 @@ def append_table(spark: SparkSession, df: DataFrame, table: str) -> None:
     spark.catalog.refreshTable(table)
 
 
+def add_partitions(spark: SparkSession, df: DataFrame, table: str) -> None:
+    """Add whole partitions to an existing partitioned table, bound by column name; those present already are replaced.
+
+    So a repeated write leaves no second copy of its rows, and the table's other partitions stay.
+    """
+    keys = [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
+    rows = df.select(*spark.table(table).columns).hint("rebalance", *keys)
+    rows.write.option("partitionOverwriteMode", "dynamic").insertInto(table, overwrite=True)
+    spark.catalog.refreshTable(table)
+
+
 def create_external_table(spark: SparkSession, df: DataFrame, table: str, path: str,
                           partition_by: list[str] | None = None) -> None:
     """Create a new Parquet table at an explicit, new location from ``df``."""

@@ -51,6 +51,20 @@ class Tables:
         return self[name]
 
 
+def register_table(spark: SparkSession, path: str, name: str) -> str:
+    """Give a stored Parquet table a new catalog name, so that batch and streaming jobs can read it by that name.
+
+    No rows are copied. A table that is a single file is registered as its folder with a file-name
+    filter, because streams watch folders.
+    """
+    schema = read_parquet(spark, path).schema
+    folder, file = path.rstrip("/").rsplit("/", 1)
+    single = [f.rstrip("/").rsplit("/", 1)[-1] for f in read_parquet(spark, path).inputFiles()] == [file]
+    options = {"path": folder, "pathGlobFilter": file} if single else {"path": path}
+    spark.catalog.createTable(name, source="parquet", schema=schema, **options)
+    return name
+
+
 def require_columns(df: DataFrame, required: dict[str, DataType | None], what: str = "input") -> DataFrame:
     """Check names and types from the schema alone, before any row is read."""
     fields = {f.name: f.dataType for f in df.schema.fields}

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rxmart.operators.windows import join_group_values
 from rxmart.sources.sinks import new_child
 from rxmart.streaming.sources import run_to_completion, table_stream, use_disk_backed_state
 
@@ -24,9 +25,12 @@ def _snapshot_sink(out: str):
     return write
 
 
-def latest_snapshot(spark: SparkSession, out: str) -> DataFrame:
-    """The snapshot of the highest committed batch (ties: any of its identical replays)."""
-    row = spark.read.parquet(f"{out}/_commits").orderBy(F.col("batch").desc(), F.col("path")).first()
+def latest_snapshot(spark: SparkSession, out: str, before: int | None = None) -> DataFrame:
+    """The snapshot of the highest committed batch, or of the highest below ``before`` (ties: any of its identical replays)."""
+    commits = spark.read.parquet(f"{out}/_commits")
+    if before is not None:
+        commits = commits.where(F.col("batch") < before)
+    row = commits.orderBy(F.col("batch").desc(), F.col("path")).first()
     return spark.read.parquet(row.path)
 
 
@@ -109,3 +113,31 @@ def late_cutoff_stream(spark: SparkSession, source: str, out: str, checkpoint: s
         .option("checkpointLocation", checkpoint)
     run_to_completion(writer)
     return latest_snapshot(spark, out).where(F.col("records") > 0).drop("_max_load")
+
+
+def first_sales_stream(spark: SparkSession, table: str, customers: DataFrame, out: str, checkpoint: str,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """One row per (customer_id, brand_id) with the first new-to-brand sale, kept up as the feed arrives.
+
+    ``table`` is read as a stream by its catalog name. Only the distinct records of each pair's earliest date
+    so far are kept, so the state grows with customers and brands, not with the feed. A batch starts from the
+    state before it, so a replayed batch or a re-sent record changes nothing, and an earlier sale that
+    arrives late corrects its row.
+    """
+    pair = ["customer_id", "brand_id"]
+    save = _snapshot_sink(out)
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.where(F.col("nbrx") > 0).join(customers, "customer_id", "left_semi")
+        if batch_id:
+            rows = rows.unionByName(latest_snapshot(batch.sparkSession, out, batch_id))
+        first = join_group_values(rows.dropDuplicates(), pair, [F.min("sale_date").alias("_first")])
+        save(first.where(F.col("sale_date") == F.col("_first")).select(*batch.columns), batch_id)
+
+    reader = spark.readStream
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    run_to_completion(reader.table(table).writeStream.foreachBatch(update).option("checkpointLocation", checkpoint))
+    sums = latest_snapshot(spark, out).groupBy(*pair, "sale_date", "territory_id").agg(F.sum("nbrx").alias("first_nbrx"))
+    first = F.min(F.struct(F.col("sale_date").alias("first_sale_date"), "territory_id", "first_nbrx"))
+    return sums.groupBy(*pair).agg(first.alias("_f")).select(*pair, "_f.*")

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rxmart.session import scratch_path
 
+MOST_TASKS = 50_000  # of one stage; more work than that makes its tasks longer
+
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The table stored as ``<root>/<name>.parquet``."""
@@ -29,6 +31,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def dealt(rows: DataFrame, tasks: int, *keys: str) -> DataFrame:
+    """Few small rows that each stand for much work, dealt over ``tasks`` tasks.
+
+    The number is explicit because adaptive planning, which sees only the rows' size, would put all into one task.
+    """
+    return rows.repartition(min(max(tasks, 1), MOST_TASKS), *keys)
+
+
 def utf8(column) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of an Arrow string or binary column, back to back, and the offsets between rows. Null counts as empty."""
     if isinstance(column, pa.ChunkedArray):

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rxmart.llm.columns import stored, utf8
+from rxmart.llm.columns import dealt, stored, utf8
 
 WORD = r"[^\x20\x09-\x0D]+"
 BLOCK_WORDS = 64
@@ -130,7 +130,7 @@ def draws(spark, words: list[int], wanted: list[float], block: int = BLOCK_WORDS
                                                  names=["_source", "_block", "shard", "slot"])
 
     table = spark.createDataFrame(runs, "source int, blocks long, shard int, first long, slot long, n int")
-    return table.repartition(F.col("shard"), F.col("source"), F.col("first")).mapInArrow(expand, "_source int, _block long, shard int, slot long")
+    return dealt(table, -(-sum(totals) // DRAWS), "shard", "source", "first").mapInArrow(expand, "_source int, _block long, shard int, slot long")
 
 
 def taken_spans(rows: DataFrame, weights=lambda i: i % 3 + 1, block: int = BLOCK_WORDS, shards: int = SHARDS, seed: int = 0) -> tuple[DataFrame, DataFrame]:

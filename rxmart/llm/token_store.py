@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rxmart.llm.columns import open_folder, stored, write_file
+from rxmart.llm.columns import dealt, open_folder, stored, write_file
 from rxmart.session import scratch_path
 
 MAGIC = b"DACIDS01"
@@ -228,7 +228,7 @@ def read_tokens(files: DataFrame) -> DataFrame:
 
     order = Window.orderBy("part", "segment").rowsBetween(Window.unboundedPreceding, -1)  # a row per file
     placed = files.select("path", F.coalesce(F.sum("ids").over(order), F.lit(0)).alias("before"))
-    return placed.repartition("path").mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    return dealt(placed, files.count(), "path").mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
 def encode_documents(docs: DataFrame, tokenizer: str) -> DataFrame:

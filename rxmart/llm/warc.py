@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxmart.llm.columns import open_folder, stored, write_file
+from rxmart.llm.columns import dealt, open_folder, stored, write_file
 from rxmart.session import scratch_path
 
 DICTIONARY_FRAME = 0x184D2A5D
@@ -163,7 +163,7 @@ def read_archives(files: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_pydict(found, schema=listed)
 
     listed = pa.schema([("page_id", pa.int64()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("record_type", pa.string()), ("refers_to", pa.int64())])
-    return files.select("path").repartition("path").mapInArrow(read, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long")
+    return dealt(files.select("path"), files.count(), "path").mapInArrow(read, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long")
 
 
 def archive_pages(pages: DataFrame) -> DataFrame:

@@ -23,15 +23,15 @@ def prepare(facts: DataFrame, cfg: DataFrame, buckets: DataFrame, factors: DataF
 
 
 def blend_monthly_feed(weekly: DataFrame, monthly: DataFrame, buckets: DataFrame, factors: DataFrame,
-                       cfg: DataFrame, factor_overlap: str = "fail") -> DataFrame:
-    """Weekly facts of weekly markets plus monthly facts of the configured monthly markets.
+                       cfg: DataFrame, factor_overlap: str = "fail", replace_weekly: bool = False) -> DataFrame:
+    """The weekly facts, with the monthly facts of the configured monthly markets appended.
 
-    Monthly markets are reported from the monthly feed only, so their weekly
-    rows are left out instead of being counted twice. Both feeds are bucketed
-    with the same buckets and unioned by column name; ``feed`` tells them apart.
+    Both feeds are bucketed with the same buckets and unioned by column name;
+    ``feed`` tells them apart. Where the monthly feed repeats what the weekly
+    one holds, ``replace_weekly`` leaves out the weekly rows of monthly markets.
     """
     monthly_markets = r.marked_markets(cfg, "MONTHLY_MARKET")
-    w = weekly.join(monthly_markets, "market_id", "left_anti")
+    w = weekly.join(monthly_markets, "market_id", "left_anti") if replace_weekly else weekly
     m = monthly.join(monthly_markets, "market_id", "left_semi")
     wb = prepare(w, cfg, buckets, factors, factor_overlap).withColumn("feed", F.lit("weekly"))
     mb = prepare(m, cfg, buckets, factors, factor_overlap).withColumn("feed", F.lit("monthly"))

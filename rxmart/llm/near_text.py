@@ -3,13 +3,14 @@
 Documents are sets of five-word shingles. Each gets a row of minwise tokens. A tree starts by
 branching documents on one token; nodes with too many documents branch again on a token or two that
 the node itself selects, so similar documents stay together in some child while others part. Small
-nodes are compared exhaustively. Independent trees are repeated until a pair at the threshold is
+nodes are compared exhaustively, nodes that stay large in blocks. Independent trees are repeated until a pair at the threshold is
 found with the wanted probability. What is found is then confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -133,12 +134,11 @@ def sketches(docs: DataFrame) -> DataFrame:
     return rows.mapInArrow(run, "doc_id long, text_hash long, words binary, n_shingles long, tokens binary, roots array<long>")
 
 
-def branch(rows: DataFrame, weight: Column, limit: int) -> DataFrame:
-    """Small nodes of the trees that start with ``rows`` (node, id, tokens, ...): the rows of nodes with two documents or more.
+def branch(rows: DataFrame, weight: Column, limit: int) -> tuple[DataFrame, DataFrame | None]:
+    """Nodes of the trees that start with ``rows`` (node, id, tokens, ...): the rows of small nodes, and those of nodes that stay large.
 
     A node heavier than ``limit`` selects one of the tokens, every third node two, and its documents
-    branch on them. Documents that are still together after ``DEPTH`` steps are so alike that some
-    of them stand for all: the node is dealt out in parts, and each part gets these documents too.
+    branch on them, ``DEPTH`` times at most. Nodes of a single document are left out.
     """
     done, token = None, F.expr("substring(tokens, _at + 1, 1)")
     for depth in range(DEPTH + 1):
@@ -149,21 +149,49 @@ def branch(rows: DataFrame, weight: Column, limit: int) -> DataFrame:
         done = small if done is None else done.unionByName(small)
         large = split.where(heavy)
         if large.isEmpty():
-            return done
+            return done, None
         if depth < DEPTH:
             one = F.pmod(F.xxhash64("node"), F.lit(TOKENS)).cast("int")
             two = F.pmod(one + 1 + F.pmod(F.xxhash64("node", F.lit(1)), F.lit(TOKENS - 1)), F.lit(TOKENS)).cast("int")
             chosen = F.when(F.pmod(F.xxhash64("node", F.lit(2)), F.lit(3)) == 0, F.array(one, two)).otherwise(F.array(one))
             rows = large.withColumn("_at", F.explode(chosen)).withColumn("node", F.xxhash64("node", "_at", token)).drop("_at", "_weight", "_n")
-    parts = F.ceil(F.col("_weight") / limit)
-    own = F.pmod(F.xxhash64("id"), parts)
-    everywhere = F.pmod(F.xxhash64("id", F.lit(1)), 4 * parts) == 0
-    dealt = large.withColumn("_part", F.explode(F.when(everywhere, F.sequence(F.lit(0).cast("long"), parts - 1)).otherwise(F.array(own))))
-    return done.unionByName(dealt.withColumn("node", F.xxhash64("node", "_part")).drop("_part", "_weight", "_n"))
+    return done, large.drop("_weight", "_n")
+
+
+def node_links(rows: DataFrame, weight: Column, limit: int, compare: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """What ``compare`` links (a, b) in the nodes of the trees that start with ``rows``.
+
+    Most documents of a node that stays large are near copies of each other. The node is dealt out in
+    parts, each with the node's first document. Documents linked to that one are in one group and
+    needn't be compared with each other. All other pairs are: the documents are dealt over blocks,
+    and every two blocks, but for two of linked documents, are a node of their own.
+    """
+    small, large = branch(rows, weight, limit)
+    if large is None:
+        return compare(small)
+    blocks = lambda total: F.greatest(F.ceil(4 * F.col(total) / limit), F.lit(1)).cast("long")
+    deal = lambda n: F.pmod(F.xxhash64("id"), n)
+    # Several trees can leave the same documents together: one such node is enough.
+    marks = large.groupBy("node").agg(F.min("id").alias("_first"), F.count(F.lit(1)).alias("_n"), F.bit_xor(F.xxhash64("id")).alias("_mark"), F.sum(weight).alias("_weight"))
+    once = marks.groupBy("_first", "_n", "_mark").agg(F.min("node").alias("node"), F.first("_weight").alias("_weight")).select("node", "_first", "_weight")
+    large = stored(large.join(once, "node"), "large-nodes")
+    first, parts = F.col("id") == F.col("_first"), blocks("_weight")
+    dealt = large.withColumn("_part", F.explode(F.when(first, F.sequence(F.lit(0).cast("long"), parts - 1)).otherwise(F.array(deal(parts)))))
+    links = stored(compare(small.unionByName(dealt.withColumn("node", F.xxhash64("node", "_part")).select(small.columns))), "node-links")
+
+    same = links.select(F.col("a").alias("_first"), F.col("b").alias("id"), F.lit(True).alias("_linked")).distinct()
+    marked = stored(large.join(same, ["_first", "id"], "left").withColumn("_linked", F.col("_linked").isNotNull() | first), "marked-nodes")
+    sums = marked.groupBy("node").agg(F.sum(F.when(~F.col("_linked"), weight)).alias("_others"), F.sum(F.when(F.col("_linked"), weight)).alias("_alike")).where("_others > 0")
+    others, alike = blocks("_others"), blocks("_alike")
+    own = F.when(F.col("_linked"), others + deal(alike)).otherwise(deal(others))
+    against = F.sequence(F.lit(0).cast("long"), F.when(F.col("_linked"), others).otherwise(others + alike) - 1)
+    pairs = marked.join(sums, "node").withColumn("_own", own).withColumn("_other", F.explode(against)).where("_own <> _other")
+    node = F.xxhash64("node", F.least("_own", "_other"), F.greatest("_own", "_other"))
+    return links.unionByName(compare(pairs.withColumn("node", node).select(small.columns)))
 
 
 def likely_links(nodes: DataFrame) -> DataFrame:
-    """(a, b): links that hold together all documents of a node whose tokens agree often enough."""
+    """(a, b): links that hold together all documents of a node whose tokens agree often enough; ``a`` is a group's smallest id."""
 
     def run(batches):
         for rows, cuts in whole_groups(batches):
@@ -179,11 +207,11 @@ def likely_links(nodes: DataFrame) -> DataFrame:
             moved = root != np.arange(len(ids))
             yield pa.RecordBatch.from_arrays([pa.array(ids[root[moved]]), pa.array(ids[moved])], names=["a", "b"])
 
-    return nodes.select("node", "id", "tokens").repartition("node").sortWithinPartitions("node").mapInArrow(run, "a long, b long")
+    return nodes.select("node", "id", "tokens").repartition("node").sortWithinPartitions("node", "id").mapInArrow(run, "a long, b long")
 
 
 def confirmed_links(nodes: DataFrame, percent: int) -> DataFrame:
-    """(a, b): links between documents of a node, each confirmed on full shingle sets, that join all it links.
+    """(a, b): links between documents of a node, confirmed on full shingle sets, that join all it links; ``a`` is a group's smallest id.
 
     ``nodes`` has (node, id, words, tokens, text). Rows whose text isn't the one named by ``words`` are left out.
     """
@@ -227,33 +255,36 @@ def confirmed_links(nodes: DataFrame, percent: int) -> DataFrame:
         moved = root != np.arange(len(ids))
         return pa.RecordBatch.from_arrays([pa.array(ids[root[moved]]), pa.array(ids[moved])], names=["a", "b"])
 
-    return nodes.select("node", "id", "words", "tokens", "text").repartition("node").sortWithinPartitions("node").mapInArrow(run, "a long, b long")
+    return nodes.select("node", "id", "words", "tokens", "text").repartition("node").sortWithinPartitions("node", "id").mapInArrow(run, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """(doc_id, text_hash, n_shingles, component_id, kept) for every row with ``doc_id`` and ``text``.
+    """(doc_id, text_hash, n_shingles, component_id, kept, group) for every row with ``doc_id`` and ``text``.
 
     Documents whose shingle sets have a Jaccard similarity of ``percent`` or more are linked;
-    ``component_id`` is the smallest doc_id that links reach. Words are split at white space, A-Z count as
+    ``component_id`` is the smallest doc_id that links reach, ``group`` a number that no other group
+    has, also where doc_ids are null or repeated. Words are split at white space, A-Z count as
     a-z. A text with fewer than five words is one shingle; one without words, or null, links with
     nothing. Documents with equal words are compared once, whatever their number.
     """
     rows = stored(sketches(docs), "sketches")
     kinds = rows.where("n_shingles > 0").groupBy("words").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("tokens").alias("tokens"), F.first("roots").alias("roots"))
-    kinds = stored(kinds.withColumn("id", F.monotonically_increasing_id()), "distinct-texts")
+        F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")).alias("least"), F.first("n_shingles").alias("n_shingles"), F.first("tokens").alias("tokens"), F.first("roots").alias("roots"))
+    kinds = stored(kinds.select("*", "least.doc_id", "least.text_hash", F.monotonically_increasing_id().alias("id")).drop("least"), "distinct-texts")
     roots = kinds.select("id", "tokens", F.posexplode("roots").alias("_tree", "_root")).select(F.xxhash64("_tree", "_root").alias("node"), "id", "tokens")
-    families = components(likely_links(branch(roots, F.lit(1), NODE_DOCS)))
-    members = families.join(kinds, families["node"] == kinds["id"]).select(F.col("component").alias("family"), "id", "doc_id", "words", "tokens", "n_shingles")
+    families = components(node_links(roots, F.lit(1), NODE_DOCS, likely_links))
+    members = families.join(kinds, families["node"] == kinds["id"]).select(F.col("component").alias("family"), "id", "doc_id", "text_hash", "words", "tokens", "n_shingles")
     weights = members.groupBy("family").agg(F.sum("n_shingles").alias("_all"))
     # A family that fits one task is a node; a larger one is branched anew by several trees.
     trees = F.when(F.col("_all") > NODE_SHINGLES, F.sequence(F.lit(1), F.lit(TREES))).otherwise(F.array(F.lit(0)))
     starts = members.join(weights, "family").withColumn("_tree", F.explode(trees)).withColumn("node", F.xxhash64("family", "_tree")).drop("_all", "_tree", "family")
-    texts = docs.select("doc_id", F.concat("text", F.lit(" ")).alias("text"))
-    nodes = branch(starts, F.col("n_shingles"), NODE_SHINGLES).alias("n").join(texts.alias("t"), F.col("n.doc_id").eqNullSafe(F.col("t.doc_id")))
-    groups = components(confirmed_links(nodes, percent))
+    texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.concat("text", F.lit(" ")).alias("text")).alias("t")
+    named_text = F.col("n.doc_id").eqNullSafe(F.col("t.doc_id")) & (F.col("n.text_hash") == F.col("t.text_hash"))
+    groups = components(node_links(starts, F.col("n_shingles"), NODE_SHINGLES, lambda nodes: confirmed_links(nodes.alias("n").join(texts, named_text), percent)))
     named = kinds.join(groups, kinds["id"] == groups["node"], "left").select("words", "doc_id", F.coalesce("component", "id").alias("group"))
     least = named.groupBy("group").agg(F.min("doc_id").alias("component_id"))
-    found = named.join(least, "group").select("words", "component_id")
+    found = named.join(least, "group").select("words", "component_id", "group")
     component = F.when(F.col("words").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
-    return rows.join(found, "words", "left").select("doc_id", "text_hash", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"))
+    group = F.coalesce("group", -1 - F.monotonically_increasing_id())
+    return rows.join(found, "words", "left").select(
+        "doc_id", "text_hash", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"), group.alias("group"))

@@ -50,6 +50,22 @@ def test_near_duplicates_equal_brute_force(spark, mixed):
     assert sorted((str(r.doc_id), r.n_shingles, str(r.component_id)) for r in found) == expected
 
 
+def test_near_copies_heavier_than_a_node_stay_together(spark, monkeypatch):
+    monkeypatch.setattr(near_text, "NODE_SHINGLES", 1000)
+    texts = [f"{words(i, 400)} {end}" for i in range(24) for end in ("one", "two", "three")]
+    found = near_text.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert all(r.component_id == r.doc_id // 3 * 3 for r in found)
+
+
+def test_lone_pair_in_a_family_with_a_common_passage(spark, monkeypatch):
+    monkeypatch.setattr(near_text, "NODE_SHINGLES", 2000)
+    passage = words(0, 300)
+    texts = [f"{passage} {words(i, 60)}" for i in range(1, 40)]  # 0.7 alike
+    texts.append(f"{texts[20]} {words(50, 40)}")
+    found = near_text.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: 20 if i == 39 else i for i in range(40)}
+
+
 def test_empty_tables(spark):
     docs = documents(spark, [])
     assert near_text.near_duplicates(docs).count() == 0

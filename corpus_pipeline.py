@@ -25,12 +25,14 @@ def identify_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates, the one with the smallest doc_id."""
+    """Keep one document of each group of near-duplicates, the one with the smallest doc_id. Texts without words all stay."""
     groups = near_text.near_duplicates(docs)
-    kept = groups.groupBy("component_id").agg(F.min(F.struct("doc_id", "text_hash")).alias("k")).select("k.doc_id", "k.text_hash")
+    kept = groups.groupBy("group").agg(F.min(F.struct("doc_id", "text_hash")).alias("k")).select("k.doc_id", "k.text_hash")
     tagged = docs.withColumn("text_hash", F.xxhash64("text")).alias("d")
     same = F.col("d.doc_id").eqNullSafe(F.col("k.doc_id")) & (F.col("d.text_hash") == F.col("k.text_hash"))
-    return tagged.join(kept.alias("k"), same, "left_semi").dropDuplicates(["doc_id", "text_hash"]).select(docs.columns)
+    wordless = ~F.coalesce(F.col("text").rlike(r"[^ \t-\r]"), F.lit(False))
+    copies = tagged.join(kept.alias("k"), same, "left_semi").withColumn("_own", F.when(wordless, F.monotonically_increasing_id()))
+    return copies.dropDuplicates(["doc_id", "text_hash", "_own"]).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

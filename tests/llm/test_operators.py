@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from rxmart.llm import contamination, html_text, language, mixing, near_text, near_vectors, secret_scan, sharding, token_store, warc
 
 DOC = "doc_id long, text string, lang string, source string, n_chars long, shard string, size string, target string"
@@ -66,6 +67,14 @@ def test_lone_pair_in_a_family_with_a_common_passage(spark, monkeypatch):
     assert {r.doc_id: r.component_id for r in found} == {i: 20 if i == 39 else i for i in range(40)}
 
 
+def test_one_document_of_each_group_stays_without_usable_ids(spark):
+    a, b, c, d = (words(i, 40) for i in range(4))
+    rows = [(None, a), (None, b), (None, f"{b} tail"), (7, c), (7, d), (7, d), (None, None), (None, None)]
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    texts = [(r.text or "").removesuffix(" tail") for r in kept]
+    assert sorted(texts) == sorted(["", "", a, b, c, d])
+
+
 def test_empty_tables(spark):
     docs = documents(spark, [])
     assert near_text.near_duplicates(docs).count() == 0
@@ -130,6 +139,13 @@ def test_benchmark_items_with_edits(spark):
     assert found == {0: [], 1: [], 2: [(1, 0)], 3: [(1, 3)], 4: [], 5: []}
 
 
+def test_benchmark_item_cut_off_at_the_start_of_a_text(spark):
+    item = words(5, 30)
+    docs = documents(spark, [item.split(" ", 1)[1], item.split(" ", 3)[3]])
+    found = contamination.matches(docs, spark.createDataFrame([(1, item)], "item_id long, text string")).collect()
+    assert {r.doc_id: [tuple(m) for m in r.matches] for r in found} == {0: [(1, 5)], 1: []}
+
+
 def test_secrets_in_made_up_texts():
     find = lambda t: [(secret_scan.KINDS[k], t[a:b]) for a, k, b, _ in secret_scan.find_secrets(t)]
     assert find("Token = 'abcdefghijkl'") == [("assign", "Token = 'abcdefghijkl")]

@@ -90,7 +90,7 @@ def search(docs: DataFrame, items: list[tuple[int, str]], error_rate: float) ->
             for end, (length, where) in automaton.iter(text):
                 for i, offset in where:
                     start = end + 1 - length - offset  # of the item, if nothing was inserted or lost before the piece
-                    if best.get(i) == 0 or start < tried.get(i, -1):
+                    if best.get(i) == 0 or start < tried.get(i, -budget[i]):
                         continue
                     item_id, words = known.value[i]
                     low, high = max(0, start - budget[i]), start + len(words) + budget[i]

@@ -18,7 +18,7 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 KINDS = ("assign", "access", "hex", "guess")
 # Words that announce a credential, and a user's password inside an address.
-CONTEXT = re.compile(r"""(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|api[_-]?key|credentials?|private[_-]?key)["']?\s*(?:[:=]|\bis\b)\s*["']?([^\s"'<>]{6,})|://[^\s/:@]+:([^\s/@]{6,})@""", re.I | re.A)
+CONTEXT = re.compile(r"""(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|api[_-]?key|credentials?|private[_-]?key)["']?\s*(?:[:=]|(?P<said>\bis\b))\s*["']?([^\s"'<>]{6,})|://[^\s/:@]+:([^\s/@]{6,})@""", re.I | re.A)
 HARD = 9.0  # a value that takes fewer than 10**9 guesses is a placeholder or an example
 
 # Frequent words in passwords, the most frequent first.
@@ -27,8 +27,31 @@ shadow secret summer winter spring autumn hello freedom whatever trustno flower
 changeme example sample dummy placeholder your here pass word token key value string null none true false enter insert
 please private public access account server database system manager backup temp demo company office computer internet
 michael jennifer jordan charlie thomas robert daniel andrew jessica ashley hunter soccer hockey killer pepper ginger
-cookie banana orange purple yellow silver golden diamond money star moon blue green black white red""".split()
-RANK = {word: math.log10(i + 2) for i, word in enumerate(WORDS)}
+cookie banana orange purple yellow silver golden diamond money star moon blue green black white red
+ing tion ment ness able ship less ful ity ous ive ers ally ence ance ies est ted ary ure
+required optional string number integer boolean object array function variable missing invalid incorrect wrong expired unknown
+hidden empty reset change create update delete expire provide generate return config setting option environment process
+identifier character letter symbol length minimum maximum case sensitive least about after again against always another any
+anyone anything because become before began begin behind being believe best better between book both bring build business
+call care carry certain child city class clear close come common community complete consider continue control could country
+course cover current day decide deep develop different direct does done down during each early easy education effort either
+else encrypt end enough even ever every everybody everyone everything exact example expect experience explain fact family far
+father feel few field figure find first follow food force forget form found friend from full game general get give good govern
+great group grow hand happen happy hard have head health heart help here high history hold home hope house how human idea
+important include increase inform inside interest into issue just keep kind know large last late law lead learn leave level
+life light like line listen little live local long look lose made make many market matter maybe mean member might mind minute
+moment month more morning most mother move much music must name nation natural near need never new next night nobody nothing
+now off offer often old once one only open order other our out over own parent part party patient people perfect perhaps
+person phrase place plan play point political possible power practice prepare present president pretty probably problem
+produce product program protect question quick quite rather read ready real reason receive recipe remain remember report
+research result right run safe said same save say school second see seem send sense serve service set several share short
+should show side simple simply since single small social some someone something sometimes soon sort speak special stand start
+state still stop store story strong student study success such support sure take talk teach team tell than thank that their them
+then there these they thing think this those though thought through time today together tomorrow too toward tradition travel
+tree trust truth try turn under understand until use using usual very view visit voice wait walk want watch water way week well
+what when where which while who whole why will wish with within without woman wonder word work world worry would write year
+young""".split()
+RANK = {word: math.log10(i + 2) for i, word in reversed([*enumerate(WORDS)])}
 LONGEST = max(map(len, WORDS))
 PLAIN = str.maketrans("@4301!$57", "aaeoiisst")  # letters written as digits and signs
 ROWS = ("`1234567890-=", "qwertyuiop[]\\", "asdfghjkl;'", "zxcvbnm,./", "abcdefghijklmnopqrstuvwxyz")
@@ -88,8 +111,10 @@ def find_secrets(text: str) -> list[tuple[int, int, int, float | None]]:
             if any(a < end and start < b for a, b in fixed):
                 continue
             value = m[m.lastindex].rstrip(".,;:!?)")
-            varied = sum(bool(re.search(kind, value)) for kind in ("[a-z]", "[A-Z]", r"\d", r"[^\w\s]"))
-            if varied >= 3 and (cost := guess_cost(value)) >= HARD:
+            # What follows "is" is mostly prose, which has no digits inside its words.
+            small, large, digit, sign = (bool(re.search(kind, value)) for kind in ("[a-z]", "[A-Z]", r"\d", r"[^\w\s]"))
+            prose = m["said"] and not (digit and (small or large) or small and large and sign)
+            if not prose and (cost := guess_cost(value)) >= HARD:
                 found.append((start, 3, start + len(value), cost))
     return sorted(found, key=lambda s: s[:3])
 
@@ -98,8 +123,8 @@ def scan(docs: DataFrame) -> DataFrame:
     """(doc_id, secrets) for every row; ``secrets`` is an array of (kind, start, end, cost), by start.
 
     Kinds: ``assign`` (a credential word and its value), ``access`` (access key ids), ``hex`` (long
-    hexadecimal runs), ``guess`` (other values in a credential context that mix three kinds of
-    characters and take at least ``10**HARD`` guesses). Positions count code points; ends are exclusive.
+    hexadecimal runs), ``guess`` (other values in a credential context that take at least ``10**HARD``
+    guesses). Positions count code points; ends are exclusive.
     A null or empty text has none.
     """
     kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("cost", pa.float64())]))

@@ -152,6 +152,11 @@ def test_secrets_in_made_up_texts():
     assert find("token: short") == [] and find("AKIA" + "A" * 13) == [] and find("AKIA" + "A" * 14) == [("access", "AKIA" + "A" * 14)]
     assert find("0123456789abcdef") == [("hex", "0123456789abcdef")]
     assert find("pwd: x9$Kq!v2Lp#") == [("guess", "x9$Kq!v2Lp#")] and find("pwd: Password1!") == []
+    # All values are made up for the test.
+    for text, value in {"pwd: x7k2m9q4w8": "x7k2m9q4w8", "passphrase = qzvkxwpjtmrb": "qzvkxwpjtmrb", "ftp://me:k3v9x2m7q1@host": "k3v9x2m7q1", "the password is x7k2m9q4w8.": "x7k2m9q4w8"}.items():
+        assert find(text) == [("guess", value)]
+    for text in ("the secret is perseverance", "Secret: friendship", "password: required", "token: identifier", "password = changeme123"):
+        assert find(text) == []
     assert secret_scan.guess_cost("password") < secret_scan.guess_cost("qwerty1987") < secret_scan.guess_cost("xkqzvwpjtm")
 
 

@@ -21,6 +21,7 @@ UNKNOWN = "und"
 ORDER = 3  # bytes of context
 PAD = " " * (ORDER + 1)
 BYTES_PER_LANGUAGE = 1_000_000
+PIECE = 2000  # characters of a long text that are sampled together
 STEP = 1 << 20  # bytes scored at once
 
 
@@ -121,18 +122,53 @@ def build_trees(languages: list[str], lang: np.ndarray, gram: np.ndarray, n: np.
     return ContextTrees(languages, symbols, width, child, cost, escapes)
 
 
+def fair_share(sizes: list[tuple[int, int]], limit: int) -> float:
+    """The most bytes that each document may give for all to give ``limit``; ``sizes`` has documents and bytes by groups of like documents."""
+    left, docs = float(limit), sum(n for n, _ in sizes)
+    for n, held in sorted(sizes, key=lambda s: s[1] / s[0]):
+        if held / n > left / docs:
+            return left / docs
+        left, docs = left - held, docs - n
+    return float("inf")
+
+
+def sample(known: DataFrame, limit: int) -> DataFrame:
+    """(lang, text): about ``limit`` bytes of every language that has more, in pieces spread over its documents.
+
+    Short documents are taken whole before long ones give more, so neither few long documents nor
+    many short ones are passed over.
+    """
+    size = F.octet_length("text")
+    groups: dict[str, list[tuple[int, int]]] = {}
+    for r in known.groupBy("lang", F.length(F.bin(size)).alias("digits")).agg(F.count(F.lit(1)).alias("n"), F.sum(size).alias("held")).toLocalIterator():
+        groups.setdefault(r.lang, []).append((r.n, r.held))
+    most = known.sparkSession.createDataFrame([(lang, fair_share(sizes, limit)) for lang, sizes in groups.items()], "lang string, most double")
+    share = F.col("most") / F.greatest(size, F.lit(1))
+    last = F.greatest(F.ceil(F.length("text") / PIECE) - 1, F.lit(0))
+    drawn = lambda i: F.pmod(F.xxhash64("doc_id", F.substring("text", 1, 64), size, i), F.lit(1_000_003)) < share * 1_000_003
+    chosen = F.when(share < 1, F.filter(F.sequence(F.lit(0).cast("long"), last.cast("long")), drawn))
+
+    def cut(batches):
+        for batch in batches:
+            langs, texts = [], []
+            for lang, text, places in zip(*(column.to_pylist() for column in batch.columns)):
+                parts = [text] if places is None else [text[i * PIECE:(i + 1) * PIECE] for i in places]
+                langs += [lang] * len(parts)
+                texts += parts
+            yield pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), pa.array(texts, pa.string())], names=["lang", "text"])
+
+    rows = known.join(F.broadcast(most), "lang").select("lang", "text", chosen.alias("places"))
+    return rows.where("places is null or size(places) > 0").mapInArrow(cut, "lang string, text string")
+
+
 def train(labelled: DataFrame, bytes_per_language: int = BYTES_PER_LANGUAGE) -> ContextTrees:
     """Trees from rows with ``doc_id``, ``text`` and ``lang``.
 
-    A language with more text than ``bytes_per_language`` is sampled by a hash of doc_id, so that
-    about that many bytes are read; the model's size doesn't grow with the table.
+    Of a language with more text than ``bytes_per_language``, about that many bytes are read; the
+    model's size doesn't grow with the table.
     """
     known = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("doc_id", "text", "lang")
-    sizes = known.groupBy("lang").agg(F.sum(F.octet_length("text")).alias("bytes"))
-    share = F.least(F.lit(1.0), F.lit(float(bytes_per_language)) / F.greatest(F.col("bytes"), F.lit(1)))
-    chosen = known.join(F.broadcast(sizes.select("lang", share.alias("share"))), "lang") \
-        .where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < F.col("share") * 1_000_003)
-    counts = gram_counts(chosen).toArrow()
+    counts = gram_counts(sample(known, bytes_per_language)).toArrow()
     names = np.array(counts["lang"].to_pylist(), dtype=str)
     languages, lang = np.unique(names, return_inverse=True)
     return build_trees(languages.tolist(), lang, counts["gram"].to_numpy(), counts["n"].to_numpy())

@@ -130,6 +130,15 @@ def test_languages_on_held_out_texts(spark):
     assert found[200].lang_pred == found[201].lang_pred == "und" and found[202].lang_pred == "aa"
 
 
+def test_languages_of_few_long_texts_are_learned(spark):
+    rows = [(3 * k + i, words(k, 50).translate(str.maketrans("abcdefgh", "".join(random.Random(k).sample("abcdefghijklmnopqrstuvwxyz", 8)))) * 400, f"l{k}") for k in range(6) for i in range(3)]
+    rows += [(100 + i, "short text", "l0") for i in range(50)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert language.train(docs, 50_000).languages == [f"l{k}" for k in range(6)]
+    sampled = language.sample(docs, 50_000).groupBy("lang").agg(F.sum(F.length("text")).alias("n"), F.sum((F.col("text") == "short text").cast("int")).alias("short")).collect()
+    assert all(20_000 < r.n < 100_000 for r in sampled) and sum(r.short for r in sampled) == 50
+
+
 def test_benchmark_items_with_edits(spark):
     item = words(5, 30)
     edited = item[:40] + "x" + item[40:90] + item[92:]

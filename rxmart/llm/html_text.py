@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 import html as entities
 import re
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,7 +24,7 @@ PARTS = 16  # over which the pages of a host are dealt
 
 ATTRIBUTES = r"""(?:[^>"']|"[^"]*"|'[^']*'|["'])*+"""
 TOKEN = re.compile(rf"""<!--.*?(?:-->|\Z)|<(script|style|textarea|title|iframe|noscript|template|svg)\b({ATTRIBUTES})>(.*?)(?:</\1\s*>|\Z)|<(/?)([a-z][^\s/>]*)({ATTRIBUTES})>|<[!?/][^>]*(?:>|\Z)""", re.S | re.I)
-HINT = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+HINT = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 BLOCK = frozenset("""address article aside blockquote body dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3
 h4 h5 h6 header hgroup hr html li main menu nav ol p pre search section summary table tbody td tfoot th thead tr ul""".split())
@@ -36,6 +37,15 @@ NO_CONTENT = frozenset("nav footer aside form button select menu dialog object c
 NO_CONTENT_HINTS = frozenset("""ad ads advert advertisement advertising adverts sponsor sponsored promo promotion banner comment comments disqus
 reply replies cookie cookies consent gdpr notice notification alert popup modal overlay sidebar menu nav navbar navigation breadcrumb breadcrumbs pagination
 pager share sharing social related recommended newsletter subscribe subscription signup login search complementary contentinfo widget footer toolbar""".split())
+# What such a name can have besides: site-footer, comment-list.
+BESIDE = frozenset("site global box bar list links wrapper container area form icons buttons posts articles items".split())
+
+
+@lru_cache(1 << 16)
+def meaning(name: str) -> str:
+    """``header`` or ``extra`` if a class name, id or role as a whole says so, else nothing: ``has-sidebar`` is no sidebar."""
+    parts = set(re.split(r"[\s_-]+", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", name).lower())) - BESIDE
+    return "header" if parts == {"header"} else "extra" if parts and parts <= NO_CONTENT_HINTS else ""
 
 
 class Page:
@@ -76,9 +86,13 @@ class Page:
                         break
             if tag in VOID or m[6].endswith("/") and tag not in BLOCK:
                 continue
-            words = " ".join(filter(None, (x for found in HINT.findall(m[6]) for x in found))) if m[6] else ""
+            names = []
+            for kind, *values in HINT.findall(m[6]) if m[6] else ():
+                # Ids of headings and of an article's sections name their subject.
+                if kind.lower() != "id" or not (re.fullmatch("h[1-6]", tag) or tag == "section" and any(self.tags[e] in ("article", "main") for e in stack)):
+                    names += "".join(values).split()
             self.tags.append(tag)
-            self.hints.append(frozenset(re.split(r"[\s_-]+", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", words).lower())) if words else frozenset())
+            self.hints.append(frozenset(map(meaning, names)))
             self.parents.append(stack[-1])
             self.starts.append(m.start())
             self.ends.append(len(source))
@@ -104,14 +118,35 @@ class Page:
             out.append(tag in tags or bool(out) and out[parent])
         return out
 
+    def around(self, elements: list[int]) -> set[int]:
+        """The elements and all that contain them."""
+        found = {0}
+        for element in elements:
+            while element not in found:
+                found.add(element)
+                element = self.parents[element]
+        return found
+
+    def gone(self, template: frozenset[int], spared: set[int]) -> list[bool]:
+        """Whether each element is deleted; names delete none of ``spared``."""
+        article, hashes = self.within(("article",)), self.subtrees() if template else {}
+        out: list[bool] = []
+        for i, (tag, hints, parent) in enumerate(zip(self.tags, self.hints, self.parents)):
+            named = i not in spared and tag not in ("html", "body") and ("extra" in hints or "header" in hints and tag in BLOCK and not article[i])
+            out.append(bool(out) and out[parent] or tag in NO_CONTENT or named or tag == "header" and not article[i] or hashes.get(i) in template)
+        return out
+
     def text(self, template: frozenset[int] = frozenset()) -> str:
         """The page's blocks of content, a line each."""
         article = self.within(("article",))
-        hashes = self.subtrees() if template else {}
-        gone: list[bool] = []
-        for i, (tag, hints, parent) in enumerate(zip(self.tags, self.hints, self.parents)):
-            gone.append(bool(gone) and gone[parent] or tag in NO_CONTENT or tag not in ("html", "body", "main") and not hints.isdisjoint(NO_CONTENT_HINTS)
-                        or not article[i] and (tag == "header" or tag in BLOCK and "header" in hints) or hashes.get(i) in template)
+        mains = [i for i, tag in enumerate(self.tags) if tag == "main"]
+        gone = self.gone(template, self.around(mains))
+        longest = max((i for i, tag in enumerate(self.tags) if tag == "article"), key=lambda i: self.ends[i] - self.starts[i], default=0)
+        if longest and gone[longest]:
+            # The page's article, unless more text stands beside it: then it is a comment or a teaser.
+            length = lambda chosen: sum(len(run.strip()) for element, run in self.runs if run and chosen(element))
+            if length(lambda e: self.starts[longest] <= self.starts[e] < self.ends[longest]) > length(lambda e: not gone[e]):
+                gone = self.gone(template, self.around([*mains, longest]))
         for root in (article, self.within(("main",)), [True] * len(gone)):
             if any(r and not g for r, g in zip(root, gone)):
                 break

@@ -183,6 +183,14 @@ def test_page_text_without_template(spark):
     assert found[3] == "Text of 3 & more\nPart 3" and found[8] == "" and found[9] == "T\na\nb"
 
 
+def test_page_text_under_names_that_hold_listed_words():
+    text = lambda source: html_text.Page(source).text()
+    assert text("<div class='content has-sidebar'><p>a</div><div class=sidebar>x</div><div id='site-footer'>y</div>") == "a"
+    assert text("<article class='post comments-open'><h2 id='search'>a</h2><section id='related'>b</section><div class='comment-list'>x</div></article>") == "a\nb"
+    assert text("<div class=widget><article class=promo>a long text</article></div><div>x</div>") == "a long text"
+    assert text("<div>a long text</div><div class=comments><article class=comment>x</article></div>") == "a long text"
+
+
 def test_near_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(1)
     base = rng.normal(size=(40, 8))

@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxmart.llm import contamination, html_text, language, mixing, near_text, near_vectors, secret_scan, sharding, token_store, warc
-from rxmart.llm.columns import read_table
+from rxmart.llm import (contamination, fill_in_middle, html_text, language, mixing, near_text, near_vectors, quality_rules, secret_scan, sharding,
+                        token_store, warc, whitening)
+from rxmart.llm.columns import read_table, stored
 
 
 def document_tokens(spark: SparkSession, root: str) -> DataFrame:
@@ -71,3 +72,44 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Groups of embeddings with equal labels and a cosine of at least 0.93."""
     return near_vectors.near_duplicates(read_table(spark, root, "embeddings"))
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The eight leading whitened components of every embedding, one row each, and how well they are whitened.
+
+    Entries count in steps of 1/1024, which makes sums and deviations exact. Vectors that are null or hold an entry
+    that is null, not finite or beyond 2**43 are left out. A deviation that does not fit a long is null.
+    """
+    usable = F.coalesce(F.forall("embedding", lambda c: F.abs(c.cast("double")) < 2.0 ** 43), F.lit(False))
+    steps = F.transform("embedding", lambda c: F.floor(1024 * c.cast("double")) + 100000)
+    rows = read_table(spark, root, "embeddings").where(usable).select("vec_id", steps.alias("x"))
+    fitted = whitening.fit(rows.select(F.col("x").cast("array<double>")))
+    deviation = explained = count = F.lit(None)
+    for size, own in fitted.items():
+        n, same = own.moments.n, F.size("x") == size
+        sums = F.array(*[F.lit(int(s)) for s in own.moments.sums])
+        apart = F.zip_with("x", sums, lambda x, s: n * x - s)
+        total = F.aggregate(apart, F.lit(0).cast("long"), lambda t, v: F.try_add(t, F.try_multiply(v, v)))
+        deviation = F.when(same, total).otherwise(deviation)
+        explained = F.when(same, F.array(*map(F.lit, own.explained.tolist()))).otherwise(explained)
+        count = F.when(same, F.lit(n)).otherwise(count)
+    columns = {"n": count.cast("long"), "deviation": deviation.cast("long"), "explained": explained.cast("array<double>")}
+    white = stored(whitening.whiten(rows, "x", fitted).withColumns(columns).drop("x"), "whitened-vectors")
+    error = whitening.identity_error(white.select("white"))
+    parts = white.select("vec_id", "n", "deviation", "explained", F.posexplode("white").alias("i", "whitened"))
+    return parts.select("vec_id", (F.col("i") + 1).alias("component"), "n", "deviation", "whitened",
+                        F.get("explained", F.col("i")).alias("explained"), F.lit(error).alias("identity_error"))
+
+
+def rule_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Measurements and quality verdict of every document, by the newest policy and by its first version alone."""
+    rows = quality_rules.ledger(read_table(spark, root, "documents"))
+    return rows.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                       (~quality_rules.passes("1")).alias("base_failed"), quality_rules.passes("2").alias("kept"), "failed")
+
+
+def middles_to_fill(spark: SparkSession, root: str) -> DataFrame:
+    """Cuts and form of every document rearranged for filling in its middle, with digests of the result and of the text restored from it."""
+    found = fill_in_middle.rearrange(read_table(spark, root, "documents"))
+    restored = fill_in_middle.restore(F.col("output"), F.col("form"))
+    return found.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256"))

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from rxmart.jobs.rollups import reporting_grain
 from rxmart.operators.eligibility import market_shard
 from rxmart.operators.quality import current_records
+from rxmart.operators.rollups import summary_map
 from rxmart.session import scratch_path
 from rxmart.sources.ingest import ingest_rx
-from rxmart.sources.sinks import add_partitions, create_external_table, overwrite_partitions, replace_table
+from rxmart.sources.sinks import add_partitions, overwrite_partitions, replace_table, truncate_table
 from rxmart.sources.tables import Tables, register_table, scan_cycle
 
 CYCLE_PARTITIONS = ["data_date", "cycle_id"]
@@ -34,16 +35,25 @@ def performance_cycle_publish(spark: SparkSession, root: str) -> DataFrame:
                                                F.sum("cur_units").alias("cur_units"))
 
 
+def detail_and_summary(facts: DataFrame, closure: DataFrame) -> DataFrame:
+    """Weekly records as ``level`` DETAIL, and as SUMMARY the largest territory value per summary territory and record key."""
+    keys = ["customer_id", "market_id", "brand_id", "product_id", "plan_id", "channel_id", "source_id", "sale_date"]
+    measures = [f.name for f in facts.schema if f.dataType.typeName() == "double"]
+    territories = facts.groupBy(*keys, "territory_id").agg(*[F.sum(m).alias(m) for m in measures], F.max("load_date").alias("load_date"))
+    summary = territories.join(summary_map(closure), "territory_id").groupBy(
+        *keys, F.col("summary_team_id").alias("team_id"), F.col("summary_territory_id").alias("territory_id")).agg(
+        *[F.max(c).alias(c) for c in [*measures, "load_date"]])
+    return facts.withColumn("level", F.lit("DETAIL")).unionByName(summary.withColumn("level", F.lit("SUMMARY")), allowMissingColumns=True)
+
+
 def territory_fact_publish(spark: SparkSession, root: str, cutoff: str = "2026-01-01") -> DataFrame:
-    """Replace a published table's rows with this run's rows in one write, keeping its schema."""
-    rx = Tables(spark, root).rx_weekly
+    """Replace a published table's rows with this run's detail and summary rows in one write; its detail rows per week."""
+    t = Tables(spark, root)
     table = f"territory_fact_{uuid.uuid4().hex[:10]}"
-    previous = rx.where(F.col("sale_date") < F.lit(cutoff).cast("date"))
-    create_external_table(spark, previous, table, scratch_path(spark, table))
-    run_rows = rx.where(F.col("sale_date") >= F.lit(cutoff).cast("date"))
-    replace_table(spark, run_rows, table)
-    return spark.table(table).groupBy("sale_date").agg(F.count(F.lit(1)).alias("row_count"),
-                                                       F.sum("trx").alias("trx"))
+    current = F.col("sale_date") >= F.lit(cutoff).cast("date")
+    detail_and_summary(t.rx_weekly.where(~current), t.geo_closure).write.saveAsTable(table)
+    replace_table(spark, detail_and_summary(t.rx_weekly.where(current), t.geo_closure), table)
+    return spark.table(table).where("level = 'DETAIL'").groupBy("sale_date").agg(F.count(F.lit(1)).alias("row_count"), F.sum("trx").alias("trx"))
 
 
 def rx_feed_ingest(spark: SparkSession, root: str) -> DataFrame:
@@ -64,18 +74,25 @@ def publish_shard(spark: SparkSession, source: str, target: str, market: str) ->
     ``target`` is partitioned by market_id. A shard that runs again replaces its own rows and no others.
     """
     rows = reporting_grain(market_shard(spark.table(source), [market]))
-    add_partitions(spark, rows, target)
+    add_partitions(spark, rows, target, stands_for=[(market,)])
+
+
+def publish_markets(spark: SparkSession, source: str, target: str) -> list[str]:
+    """A complete run, market by market. The target is emptied first, so markets that are no longer delivered disappear."""
+    truncate_table(spark, target)
+    markets = sorted(r.market_id for r in spark.table(source).select("market_id").distinct().collect())
+    for market in markets:
+        publish_shard(spark, source, target, market)
+    return markets
 
 
 def market_shard_append(spark: SparkSession, root: str) -> DataFrame:
-    """Publish the weekly facts market by market into one table, the first market twice; totals per market."""
+    """Publish the weekly facts market by market into one table, then the first market again; totals per market."""
     run = uuid.uuid4().hex[:10]
     source = register_table(spark, Tables(spark, root).path("rx_weekly"), f"rx_weekly_{run}")
     target = f"weekly_facts_{run}"
-    empty = spark.createDataFrame([], reporting_grain(spark.table(source)).schema)
-    create_external_table(spark, empty, target, scratch_path(spark, target), ["market_id"])
-    markets = sorted(r.market_id for r in spark.table(source).select("market_id").distinct().collect())
-    for market in [*markets, *markets[:1]]:
+    spark.createDataFrame([], reporting_grain(spark.table(source)).schema).write.partitionBy("market_id").saveAsTable(target)
+    for market in publish_markets(spark, source, target)[:1]:
         publish_shard(spark, source, target, market)
     return spark.table(target).groupBy("market_id").agg(
         F.count(F.lit(1)).alias("row_count"), F.sum("records").alias("records"), F.sum("trx").alias("trx"))

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rxmart.session import scratch_path
 
@@ -46,7 +49,6 @@ def new_child(path: str, name: str) -> str:
 
 
 def _partition_dir(path: str, names: list[str], values: tuple) -> str:
-    from urllib.parse import quote
     return path + "".join(f"/{n}={quote(str(v), safe='')}" for n, v in zip(names, values))
 
 
@@ -78,20 +80,33 @@ def materialize(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def table_location(spark: SparkSession, table: str) -> str:
+    """The folder that a catalog table was created with or last moved to."""
+    return spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").first().data_type
+
+
+def beside(spark: SparkSession, table: str) -> str:
+    """A new folder name next to a table's present folder, for the table's next rows."""
+    parent, name = table_location(spark, table).rstrip("/").rsplit("/", 1)
+    return new_child(parent, name.split("-v-")[0] + "-v")
+
+
+def bound(df: DataFrame, table: StructType) -> DataFrame:
+    """``df`` with its columns bound by name to a table's columns, in their order and types."""
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in table])
+
+
 def replace_table(spark: SparkSession, df: DataFrame, table: str) -> None:
     """Replace a table's rows with ``df`` in one write, keeping the table's schema.
 
-    The rows, with columns bound by name, go to a new folder; only when all of
-    them are written does the table's location move there. A failed write
-    leaves the table as it was, and readers see the previous rows or the new
-    ones. The previous files stay. For tables without partitions;
-    ``overwrite_partitions`` replaces parts of others.
+    The rows go to a new folder beside the present one; only when all of them are written does the table's
+    location move there. A failed write leaves the table as it was, and readers see the previous rows
+    or the new ones. The previous files stay. For tables without partitions; ``add_partitions``
+    replaces parts of others.
     """
     if any(c.isPartition for c in spark.catalog.listColumns(table)):
         raise ValueError(f"{table} is partitioned")
-    target = spark.table(table).schema
-    path = scratch_path(spark, table.replace(".", "_"))
-    write_parquet(df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in target]), path)
+    path = write_parquet(bound(df, spark.table(table).schema), beside(spark, table))
     spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
     spark.catalog.refreshTable(table)
 
@@ -102,14 +117,36 @@ def append_table(spark: SparkSession, df: DataFrame, table: str) -> None:
     spark.catalog.refreshTable(table)
 
 
-def add_partitions(spark: SparkSession, df: DataFrame, table: str) -> None:
-    """Add whole partitions to an existing partitioned table, bound by column name; those present already are replaced.
+def partition_spec(keys: list[str], values: Iterable) -> str:
+    text = lambda v: "NULL" if v is None else "'" + str(v).replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return ", ".join(f"`{k}` = {text(v)}" for k, v in zip(keys, values))
 
-    So a repeated write leaves no second copy of its rows, and the table's other partitions stay.
+
+def point_partition(spark: SparkSession, table: str, spec: str, path: str) -> None:
+    """Let a partition, new or existing, be read from ``path``."""
+    spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION ({spec}) LOCATION '{path}'")
+    spark.sql(f"ALTER TABLE {table} PARTITION ({spec}) SET LOCATION '{path}'")
+
+
+def add_partitions(spark: SparkSession, df: DataFrame, table: str, stands_for: Iterable[tuple] = ()) -> None:
+    """Add whole partitions to an existing partitioned table, columns bound by name; those present already are replaced.
+
+    Each call writes a new folder beside the table. Once it is complete, the catalog is told to read every partition
+    in it from there. So a repeated write leaves no second copy of its rows, a failed one changes nothing, and
+    the table's other partitions stay, whatever overwrite mode the session has. ``stands_for`` lists partitions
+    that the write covers even if it has no rows for them; those become empty. Replaced files stay on disk.
     """
     keys = [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
-    rows = df.select(*spark.table(table).columns).hint("rebalance", *keys)
-    rows.write.option("partitionOverwriteMode", "dynamic").insertInto(table, overwrite=True)
+    schema = spark.table(table).schema
+    folder = write_parquet(bound(df, schema).hint("rebalance", *keys), beside(spark, table), keys)
+    files = spark.read.schema(schema).parquet(folder).groupBy(*keys).agg(F.min("_metadata.file_path").alias("file")).collect()
+    for row in files:  # one row a partition
+        point_partition(spark, table, partition_spec(keys, row[:-1]), unquote(row.file.rsplit("/", 1)[0]))
+    empty = {tuple(v) for v in stands_for} - {tuple(row[:-1]) for row in files}
+    if empty:
+        path = write_parquet(spark.createDataFrame([], schema).drop(*keys), f"{folder}-empty")
+        for values in empty:
+            point_partition(spark, table, partition_spec(keys, values), path)
     spark.catalog.refreshTable(table)
 
 
@@ -123,6 +160,11 @@ def create_external_table(spark: SparkSession, df: DataFrame, table: str, path:
 
 
 def truncate_table(spark: SparkSession, table: str) -> None:
-    """Empty a table and keep its schema (also for tables at an explicit location)."""
-    spark.createDataFrame([], spark.table(table).schema).write.insertInto(table, overwrite=True)
-    spark.catalog.refreshTable(table)
+    """Empty a table, partitioned or not, and keep its schema. Its previous files stay on disk."""
+    schema = spark.table(table).schema
+    keys = [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
+    if keys:
+        present = spark.table(table).select(*keys).distinct().collect()
+        add_partitions(spark, spark.createDataFrame([], schema), table, stands_for=map(tuple, present))
+    else:
+        replace_table(spark, spark.createDataFrame([], schema), table)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rxmart.context import DEFAULT_RUN, RunContext
 from rxmart.operators import scd
 from rxmart.session import scratch_path
+from rxmart.sources.hashed import HashedTable
 from rxmart.sources.sinks import write_parquet
 from rxmart.sources.tables import Tables
 
@@ -35,11 +36,13 @@ def _store(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
 
 
 def prescriber_scd1_merge(spark: SparkSession, root: str) -> DataFrame:
-    """The prescriber dimension overwritten by each customer's latest change."""
+    """The stored prescriber dimension overwritten by each customer's latest change, in the files of changed customers alone."""
     t = Tables(spark, root)
     cols = shared_columns(t)
-    merged = scd.scd1_merge(t.prescribers, latest_changes(t).select(*cols), KEY, cols)
-    return _store(spark, merged, "prescribers_scd1")
+    table = HashedTable(spark, scratch_path(spark, "prescribers_scd1"), [KEY], t.prescribers.select(*cols).schema)
+    table.create(t.prescribers.select(*cols))
+    table.merge(latest_changes(t).select(*cols), lambda stored, changes: scd.scd1_merge(stored, changes, KEY, cols))
+    return table.read()
 
 
 def prescriber_scd2_initial(spark: SparkSession, root: str, run: RunContext = DEFAULT_RUN) -> DataFrame:
@@ -51,12 +54,14 @@ def prescriber_scd2_initial(spark: SparkSession, root: str, run: RunContext = DE
 
 
 def prescriber_scd2_merge(spark: SparkSession, root: str, run: RunContext = DEFAULT_RUN) -> DataFrame:
-    """Versioned merge of the latest changes into the prescriber history."""
+    """Versioned merge of the latest changes into the stored prescriber history, in the files of changed customers alone."""
     t = Tables(spark, root)
     cols = [c for c in shared_columns(t) if c != "updated_at"]
     history = scd.as_history(t.prescribers, cols, "updated_at", run.open_end)
-    merged = scd.scd2_merge(history, latest_changes(t), KEY, tracked_columns(t), run.as_of, run.open_end)
-    return _store(spark, merged, "prescribers_scd2")
+    table = HashedTable(spark, scratch_path(spark, "prescribers_scd2"), [KEY], history.schema)
+    table.create(history)
+    table.merge(latest_changes(t), lambda stored, changes: scd.scd2_merge(stored, changes, KEY, tracked_columns(t), run.as_of, run.open_end))
+    return table.read()
 
 
 _COLS = "customer_id, customer_name, customer_class, specialty_code, specialty_name, parent_id, status, city, state, opted_out"

@@ -4,83 +4,18 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxmart.operators.scd import latest_per_key, same_values, utc_ts
 from rxmart.operators.windows import distributed_row_number
+from rxmart.sources.hashed import HashedTable
 from rxmart.sources.sinks import new_child
 from rxmart.streaming.sources import run_to_completion, table_stream
 
 APPLIED = ["_applied_at", "_applied_change"]
 
 
-class BucketedDimension:
-    """A dimension stored in hash buckets of its key, with one manifest per committed version.
-
-    Version ``v`` rewrites only the buckets its changes touch, into a new
-    folder ``{root}/v{v}-<id>/bucket=k``; its manifest maps every bucket to
-    the folder holding that bucket's current rows. A commit log lists
-    finished versions with their manifests, so readers always see a complete
-    version, and a replayed micro-batch writes new folders instead of
-    touching old ones. Only manifests (one row per bucket) and the touched
-    bucket numbers reach the driver.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, key: str, buckets: int = 64):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.key = key
-        self.buckets = buckets
-        self.log = f"{self.root}/_commits"
-
-    def bucket_of(self) -> Column:
-        return F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)).cast("int")
-
-    def _log(self):
-        try:
-            return self.spark.read.parquet(self.log)
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return None
-            raise
-
-    def latest_before(self, version: int | None = None) -> int | None:
-        log = self._log()
-        if log is None:
-            return None
-        if version is not None:
-            log = log.where(F.col("version") < version)
-        row = log.agg(F.max("version")).first()
-        return None if row is None or row[0] is None else int(row[0])
-
-    def manifest(self, version: int) -> dict[int, str]:
-        entry = self._log().where(F.col("version") == version).orderBy("manifest").first()
-        rows = self.spark.read.parquet(entry.manifest).collect()
-        return {int(r.bucket): r.path for r in rows}
-
-    def read(self, version: int, schema, only: list[int] | None = None) -> DataFrame:
-        paths = self.manifest(version)
-        chosen = [paths[b] for b in (only if only is not None else paths) if b in paths]
-        if not chosen:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*chosen)
-
-    def commit(self, rows: DataFrame, version: int, previous: int | None) -> None:
-        """Write the rows of the touched buckets as version ``version`` and record its manifest."""
-        folder = new_child(self.root, f"v{version}")
-        staged = rows.withColumn("bucket", self.bucket_of())
-        staged.repartition("bucket").write.mode("errorifexists").partitionBy("bucket").parquet(folder)
-        written = {int(r.bucket) for r in self.spark.read.parquet(folder).select("bucket").distinct().collect()}
-        paths = self.manifest(previous) if previous is not None else {}
-        paths.update({b: f"{folder}/bucket={b}" for b in written})
-        manifest = new_child(f"{self.root}/_manifest", f"v{version}")
-        self.spark.createDataFrame(sorted(paths.items()), "bucket int, path string") \
-            .write.mode("errorifexists").parquet(manifest)
-        self.spark.createDataFrame([(version, manifest)], "version bigint, manifest string") \
-            .write.mode("append").parquet(self.log)
-
-
 def upsert_latest(current: DataFrame, changes: DataFrame, key: str, columns: list[str], order: list[str]
                   ) -> DataFrame:
     """Replace a key's row when the batch's latest change is later than the change applied last.
@@ -105,24 +40,24 @@ def upsert_latest(current: DataFrame, changes: DataFrame, key: str, columns: lis
 
 def change_stream_upsert(spark: SparkSession, base: DataFrame, changes_path: str, target: str, checkpoint: str,
                          key: str, order: list[str], max_files_per_trigger: int | None = None) -> DataFrame:
-    """Apply streamed change records to a dimension, one upsert per micro-batch; return the final table."""
+    """Apply streamed change records to a dimension, one upsert per micro-batch; return the final table.
+
+    A micro-batch rewrites only the buckets of the keys it changes. If it is replayed, it starts from the version before
+    its own.
+    """
     columns = base.columns
-    table = BucketedDimension(spark, target, key)
     start = base.select(*columns, *[F.lit(None).cast(t).alias(a) for a, t in
                                     zip(APPLIED, [base.schema[order[0]].dataType.simpleString(), "bigint"])])
-    schema = start.schema
-    if table.latest_before() is None:
-        table.commit(start, -1, None)
+    table = HashedTable(spark, target, [key], start.schema)
+    if table.version_before() is None:
+        table.create(start, -1)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        prev = table.latest_before(batch_id)
-        touched = sorted(int(r.b) for r in batch.select(table.bucket_of().alias("b")).distinct().collect())
-        current = table.read(prev, schema, touched)
-        table.commit(upsert_latest(current, batch, key, columns, order), batch_id, prev)
+        table.merge(batch, lambda current, changes: upsert_latest(current, changes, key, columns, order), batch_id)
 
     stream = table_stream(spark, changes_path, max_files_per_trigger)
     run_to_completion(stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint))
-    return table.read(table.latest_before(), schema).select(*columns)
+    return table.read().select(*columns)
 
 
 def append_change_log(spark: SparkSession, changes_path: str, log: str, checkpoint: str,

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -38,15 +38,20 @@ def forward_fill(df: DataFrame, partition_by: list[str], order_by: str, cols: li
     return out
 
 
-def group_flag_or(df: DataFrame, keys: list[str], flags: list[str]) -> DataFrame:
+def group_name(keys: list[str]) -> Column:
+    """One text for each combination of keys, NULL being a value of its own."""
+    return F.concat_ws("\x1f", *[F.coalesce(F.col(k).cast("string"), F.lit("\x00")) for k in keys])
+
+
+def group_flag_or(df: DataFrame, group: str, flags: list[str]) -> DataFrame:
     """Spread flags over a group: every row gets the group's three-valued OR.
 
-    The group values come from an aggregation (partial ORs combine map-side)
-    joined back on the keys, NULL keys matching; unlike a window, no task
-    ever has to hold a whole group, and a hot group on the join is split by
-    adaptive skew handling.
+    The group values come from an aggregation (partial ORs combine map-side) joined back on the column ``group``, which
+    has no NULLs; unlike a window, no task ever has to hold a whole group. If the rows are stored in buckets of that
+    column, neither step shuffles them.
     """
-    return join_group_values(df, keys, [F.bool_or(c).alias(c) for c in flags])
+    spread = df.groupBy(group).agg(*[F.bool_or(c).alias(c) for c in flags])
+    return df.drop(*flags).join(spread, group).select(*df.columns)
 
 
 def join_group_values(df: DataFrame, keys: list[str], aggs: list) -> DataFrame:

@@ -38,6 +38,12 @@ def factor_overlap_check(spark: SparkSession, root: str) -> DataFrame:
     return p.factor_overlaps(Tables(spark, root).brand_factors)
 
 
+def factor_overlap_impact(spark, root: str) -> DataFrame:
+    """Weekly records that overlapping factor ranges affect, and how far applying every factor would inflate them."""
+    t = Tables(spark, root)
+    return p.overlap_impact(t.rx_weekly, t.brand_factors)
+
+
 def buckets_for_source(spark: SparkSession, root: str) -> DataFrame:
     """Current-side buckets of the customer performance application."""
     b = p.select_buckets(Tables(spark, root).time_buckets, "CUST_PERF", "SPSD", "CURR")
@@ -217,3 +223,16 @@ p AS (
 SELECT market_id, brand_id, bucket_code, cur_trx, prev_trx,
        CASE WHEN prev_trx <> 0 THEN round_even((cur_trx - prev_trx) / prev_trx * 100 * 10, 0) / 10 END AS growth_pct
 FROM p"""
+
+FACTOR_OVERLAP_IMPACT_SQL = """
+WITH f AS (
+  SELECT *, row_number() OVER () AS factor, coalesce(trx_count, 1) AS scale, coalesce(end_date, DATE '9999-12-31') AS last_date FROM brand_factors
+),
+days AS (
+  SELECT market_id, product_id, sale_date, count(*) AS factors, sum(scale) AS total,
+    arg_max(scale, (start_date, last_date, nrx_count, nrx_unit, trx_count, trx_unit, nbrx_count)) AS used
+  FROM (SELECT DISTINCT market_id, product_id, sale_date FROM rx_weekly) d JOIN f USING (market_id, product_id)
+  WHERE sale_date BETWEEN start_date AND last_date GROUP BY ALL HAVING count(*) > 1
+)
+SELECT market_id, product_id, sale_date, factors, count(*) AS records, sum(trx * used) AS trx_used, sum(trx * total) AS trx_all
+FROM rx_weekly JOIN days USING (market_id, product_id, sale_date) GROUP BY ALL"""

@@ -165,22 +165,36 @@ def factor_lists(factors: DataFrame) -> DataFrame:
         F.reverse(F.array_sort(F.collect_list(entry))).alias("_factors"))
 
 
+def factor_segments(factors: DataFrame) -> DataFrame:
+    """The factor ranges of each market and product cut where any of them starts or ends, so that no two segments overlap.
+
+    A segment reaches from ``from_date`` up to, but not including, ``to_date``. ``valid`` holds all factors valid in it;
+    the first is the one that counts: the latest to start, then the latest to end.
+    """
+    points = F.array_sort(F.array_distinct(F.flatten(F.transform("_factors", lambda x: F.array(x["s"], F.date_add(x["e"], 1))))))
+    spans = F.arrays_zip(F.slice("_points", 1, F.size("_points") - 1).alias("from_date"), F.slice("_points", 2, F.size("_points")).alias("to_date"))
+    cut = factor_lists(factors).withColumn("_points", points).select("market_id", "product_id", "_factors", F.inline(spans).alias("from_date", "to_date"))
+    valid = F.filter("_factors", lambda x: (x["s"] <= F.col("from_date")) & (F.col("from_date") <= x["e"]))
+    return cut.withColumn("valid", valid).where(F.size("valid") > 0).drop("_factors")
+
+
+def within_segment(date_col: str) -> Column:
+    return (F.col(date_col) >= F.col("from_date")) & (F.col(date_col) < F.col("to_date"))
+
+
 def apply_latest_factor(facts: DataFrame, factors: DataFrame, date_col: str = "sale_date") -> DataFrame:
     """Scale by the single factor valid on the date; where ranges overlap the latest start wins.
 
-    Used when overlapping factors must not double facts: each record keeps
-    exactly one row. Factors are looked up by one broadcast equi-join on
-    (market, product) and picked with array functions, without regrouping
-    records (which carry no unique id).
+    Used when overlapping factors must not double facts: a date lies in one segment at most, so each record keeps
+    exactly one row.
     """
-    lists = factor_lists(factors)
-    d = F.col(date_col)
-    joined = facts.join(lists, ["market_id", "product_id"], "left")
-    chosen = F.try_element_at(F.filter(F.col("_factors"), lambda x: (x["s"] <= d) & (d <= x["e"])), F.lit(1))
-    out = joined.withColumn("_f", chosen)
+    segments = factor_segments(factors).select(F.col("market_id").alias("_m"), F.col("product_id").alias("_p"), "from_date", "to_date",
+                                               F.get("valid", F.lit(0)).alias("_f"))
+    same = (F.col("market_id") == F.col("_m")) & (F.col("product_id") == F.col("_p"))
+    out = facts.join(segments, same & within_segment(date_col), "left")
 
     def scaled(measure: str, factor: str) -> Column:
-        return F.when(F.col("_f").isNotNull(), F.col(measure) * F.col("_f")[factor]).otherwise(F.col(measure))
+        return F.col(measure) * F.coalesce(F.col("_f")[factor], F.lit(1.0))
 
     if "nrx" in facts.columns:
         out = out.withColumn("nrx", scaled("nrx", "nrx_count")).withColumn("trx", scaled("trx", "trx_count")) \
@@ -188,4 +202,16 @@ def apply_latest_factor(facts: DataFrame, factors: DataFrame, date_col: str = "s
             .withColumn("trx_eq_units", scaled("trx_units", "trx_unit"))
     if "nbrx" in facts.columns:
         out = out.withColumn("nbrx", scaled("nbrx", "nbrx_count"))
-    return out.drop("_factors", "_f")
+    return out.drop("_m", "_p", "from_date", "to_date", "_f")
+
+
+def overlap_impact(facts: DataFrame, factors: DataFrame, date_col: str = "sale_date") -> DataFrame:
+    """Per market, product and date with two or more valid factors: the records, and their volume with one factor and with all."""
+    segments = factor_segments(factors).where(F.size("valid") > 1)
+    total = F.aggregate("valid", F.lit(0.0), lambda t, x: t + F.coalesce(x["trx_count"], F.lit(1.0)))
+    used = F.coalesce(F.get("valid", F.lit(0))["trx_count"], F.lit(1.0))
+    scales = segments.select("market_id", "product_id", "from_date", "to_date", F.size("valid").cast("long").alias("factors"), used.alias("used"), total.alias("total"))
+    hit = facts.join(scales, ["market_id", "product_id"]).where(within_segment(date_col))
+    return hit.groupBy("market_id", "product_id", date_col).agg(
+        F.max("factors").alias("factors"), F.count(F.lit(1)).alias("records"),
+        F.sum(F.col("trx") * F.col("used")).alias("trx_used"), F.sum(F.col("trx") * F.col("total")).alias("trx_all"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -154,28 +156,18 @@ def opt_out_compliance_check(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stage_audit_counts(spark: SparkSession, root: str, run: RunContext = DEFAULT_RUN) -> DataFrame:
-    """Row counts per stage and per list of the customer performance job, as a table."""
+    """Row counts per stage and per list of the customer performance job, as a table.
+
+    They come from what the job stores anyway; of the input, only the files' own row counts are read.
+    """
     perf = Performance(spark, root, run)
-    s = perf.t.specialty_weekly
-    opted = sp.opted_in_rows(s)
     base = perf.stored_base()
-    stages = [
-        ("input", s),
-        ("opted_in_total", opted.where(F.col("channel") == "TOTAL")),
-        ("opted_in_sp", opted.where(F.col("channel") == "SP")),
-        ("combined", sp.combine_channels(sp.credit_parent_accounts(s))),
-        ("hierarchy", base),
-    ]
-    counts = None
-    for name, df in stages:
-        part = df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("stage"), "row_count")
-        counts = part if counts is None else counts.unionByName(part)
-    labels = spark.createDataFrame([(f"list:{lab}",) for lab in rk.STACKED_LISTS], "stage string")
-    per_list = perf.stacked(base).groupBy(F.concat(F.lit("list:"), F.col("list_label")).alias("stage")) \
-        .agg(F.count(F.lit(1)).alias("row_count"))
-    lists = labels.join(per_list, "stage", "left") \
-        .select("stage", F.coalesce(F.col("row_count"), F.lit(0)).cast("bigint").alias("row_count"))
-    return counts.unionByName(lists)
+    count = F.count(F.lit(1))
+    read = perf.stored_channels().agg(F.sum("total_rows").alias("opted_in_total"), F.sum("sp_rows").alias("opted_in_sp"), count.alias("combined"))
+    stages = [perf.t.specialty_weekly.agg(count.alias("input")), read, base.agg(count.alias("hierarchy")),
+              perf.stacked(base).agg(*[F.count_if(F.col("list_label") == label).alias(f"list:{label}") for label in rk.STACKED_LISTS])]
+    long = [s.unpivot([], s.columns, "stage", "row_count").withColumn("row_count", F.coalesce("row_count", F.lit(0)).cast("long")) for s in stages]
+    return reduce(DataFrame.unionByName, long)
 
 
 # Expected-result SQL. Shared steps: distinct GEO rows, the roll-up base, brand types, metric rows, ranks, lists.

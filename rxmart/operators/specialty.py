@@ -12,6 +12,11 @@ CUSTOMER_KEYS = ["bucket_id", "territory_id", "customer_id", "customer_class", "
 RANK_GROUP = ["bucket_id", "geo_id", "customer_class", "market_id", "brand_id"]
 BASE_MEASURES = ["cur_units", "prev_units", "cur_infusions", "prev_infusions", "cur_new_patients",
                  "prev_new_patients"]
+# Everything that is published per customer, for the current and the previous period.
+TOTAL_MEASURES = [f"{side}_{m}" for m in ("units", "infusions", "mg", "new_writers", "net_referrals", "active_patients", "denied_patients", "new_patients")
+                  for side in ("cur", "prev")]
+CHANNEL_MEASURES = [f"{side}_{m}" for m in ("sp_units", "sd_units", "sp_infusions", "sd_infusions", "sp_mg", "sd_mg", "new_writers_sp", "new_writers_sd")
+                    for side in ("cur", "prev")]
 FIRST_DATES = ["first_sp_date", "first_sd_date"]
 
 
@@ -62,7 +67,7 @@ def hierarchy_rollup(facts: DataFrame, closure: DataFrame, measures: list[str] =
         *[F.sum(m).alias(m) for m in measures], *[F.max(d).alias(d) for d in FIRST_DATES])
 
 
-def base_rows(specialty: DataFrame, closure: DataFrame) -> DataFrame:
+def base_rows(specialty: DataFrame, closure: DataFrame, measures: list[str] = BASE_MEASURES) -> DataFrame:
     """The ranking base: opted-in TOTAL rows rolled up the geography."""
     rows = opted_in_rows(specialty).where(F.col("channel") == "TOTAL")
-    return hierarchy_rollup(rows, closure)
+    return hierarchy_rollup(rows, closure, measures)

@@ -5,12 +5,14 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from rxmart.functions import contains_pattern
 from rxmart.operators import periods as p
 from rxmart.operators import ranking as rk
 from rxmart.operators import rollups as ro
 from rxmart.operators import scd
 from rxmart.operators import specialty as sp
 from rxmart.operators import validation as v
+from rxmart.operators.blocking import matched_values
 
 D = dt.date
 
@@ -234,3 +236,13 @@ def test_distributed_row_number_equals_window_with_a_hot_group(spark):
     got = distributed_row_number(df, ["grp"], order, "rn", partitions=7)
     want = df.withColumn("rn", F.row_number().over(Window.partitionBy("grp").orderBy(*order)))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_indexed_patterns_equal_testing_every_pair(spark):
+    texts = ["Alpha Plan", "alpha plan", "A_b%c", "ab", "a", "", None, "x-alpha-y", "aab", "12345", "a\\b"]
+    patterns = ["lph", "a%n", "a_b", "%", "_", "", "A", "ab", "%%ph_ P", "zzz", "aaab", "34", "\\"]
+    values = spark.createDataFrame([("K", t) for t in texts * 2], "kind string, value string")
+    rules = spark.createDataFrame([("K", p) for p in patterns] + [("other", "a")], "kind string, pattern string")
+    pairs = values.distinct().crossJoin(rules.where("kind = 'K'").select("pattern")).where(contains_pattern("value", "pattern"))
+    found = matched_values(values, rules)
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, pairs.collect())) and found.count() > 30

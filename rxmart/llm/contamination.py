@@ -51,7 +51,8 @@ def matches(docs: DataFrame, benchmark: DataFrame, error_rate: float = ERROR_RAT
     ``benchmark`` has ``item_id`` and ``text``. Letters, digits and their order count, case and
     punctuation don't. Items are taken in blocks that fit a task's memory, each block in one pass over
     the texts, so a benchmark may have any size. Items and texts that are null or have no letters or
-    digits match nothing. ``keep`` names the columns to return beside ``matches`` (all by default).
+    digits match nothing. An item of few characters allows no edits and matches wherever its words stand, so a
+    one-word item marks every document with that word: leave such items out of ``benchmark``. ``keep`` names the columns to return beside ``matches`` (all by default).
     """
     keep = [c for c in (keep or docs.columns) if c != "matches"]
     out = docs.select(*keep, words_only(F.col("text")).alias("__words"), F.array().cast("array<struct<item_id:long,errors:int>>").alias("matches"))
@@ -90,14 +91,14 @@ def search(docs: DataFrame, items: list[tuple[int, str]], error_rate: float) ->
             for end, (length, where) in automaton.iter(text):
                 for i, offset in where:
                     start = end + 1 - length - offset  # of the item, if nothing was inserted or lost before the piece
-                    if best.get(i) == 0 or start < tried.get(i, -budget[i]):
+                    if best.get(i) == 0 or start == tried.get(i) or start < -budget[i]:
                         continue
+                    tried[i] = start
                     item_id, words = known.value[i]
                     low, high = max(0, start - budget[i]), start + len(words) + budget[i]
                     errors = 0 if text.startswith(words, max(0, start)) else least_distance(words, text[low:high], budget[i])
                     if errors <= budget[i]:
                         best[i] = min(errors, best.get(i, errors))
-                        tried[i] = high
             if not best:
                 return before
             return sorted([*before, *({"item_id": known.value[i][0], "errors": e} for i, e in best.items())], key=lambda m: (m["item_id"] is None, m["item_id"]))

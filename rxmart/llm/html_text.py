@@ -1,7 +1,7 @@
 """Main text of web pages, without what a site repeats on its pages.
 
 The subtrees of all block elements are hashed and counted per host. A subtree that stands on many
-pages of a host with different titles is part of the site's template and is deleted. Elements whose
+different pages of a host is part of the site's template and is deleted. Elements whose
 tag, role or class says that they are no content go too, also where they differ from page to page.
 """
 
@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 import html as entities
 import re
+from collections import Counter
 from functools import lru_cache
 
 import pyarrow as pa
@@ -20,10 +21,11 @@ from rxmart.llm.columns import stored
 
 MIN_PAGES = 5
 MIN_SHARE = 0.3
+DEPTH = 512  # elements inside each other; browsers don't nest deeper either
 PARTS = 16  # over which the pages of a host are dealt
 
 ATTRIBUTES = r"""(?:[^>"']|"[^"]*"|'[^']*'|["'])*+"""
-TOKEN = re.compile(rf"""<!--.*?(?:-->|\Z)|<(script|style|textarea|title|iframe|noscript|template|svg)\b({ATTRIBUTES})>(.*?)(?:</\1\s*>|\Z)|<(/?)([a-z][^\s/>]*)({ATTRIBUTES})>|<[!?/][^>]*(?:>|\Z)""", re.S | re.I)
+TOKEN = re.compile(rf"""<!--.*?(?:-->|\Z)|<(script|style|textarea|title|iframe|noscript|template|svg)\b({ATTRIBUTES})>(.*?)(?:</\1\s*>|\Z)|<(/?)([a-z][^\s/>]*)({ATTRIBUTES})(?:>|\Z)|<[!?/][^>]*(?:>|\Z)""", re.S | re.I)
 HINT = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 BLOCK = frozenset("""address article aside blockquote body dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3
@@ -55,6 +57,7 @@ class Page:
         self.source, self.title = source, ""
         self.tags, self.hints, self.parents, self.starts, self.ends = ["#page"], [frozenset()], [0], [0], [len(source)]
         self.runs: list[tuple[int, str | None]] = []  # (element, text); None: a block begins or ends
+        self.open = Counter()  # elements not yet closed, by tag
         stack, last = [0], 0
         for m in TOKEN.finditer(source):
             if m.start() > last:
@@ -72,19 +75,19 @@ class Page:
             elif tag == "br":
                 self.runs.append((stack[-1], " "))
             if m[4]:
-                found = next((i for i in range(len(stack) - 1, 0, -1) if self.tags[stack[i]] == tag), 0)
+                found = next((i for i in range(len(stack) - 1, 0, -1) if self.tags[stack[i]] == tag), 0) if self.open[tag] else 0
                 if found and (tag in BLOCK or not any(self.tags[e] in BLOCK for e in stack[found:])):
                     self._close(stack, found, m.end())
                 continue
             if tag in BLOCK and tag != "hr":
                 ends = CLOSES.get(tag, ()) if tag in CLOSES else {"p"}
-                for i in range(len(stack) - 1, 0, -1):
+                for i in range(len(stack) - 1, 0, -1) if any(self.open[t] for t in ("p", *ends)) else ():
                     if (own := self.tags[stack[i]]) in ends or own == "p":
                         self._close(stack, i, m.start())
                         break
                     if own in BLOCK and (own in KEEPS or own not in PROSE):
                         break
-            if tag in VOID or m[6].endswith("/") and tag not in BLOCK:
+            if tag in VOID or len(stack) > DEPTH or m[6].endswith("/") and tag not in BLOCK:
                 continue
             names = []
             for kind, *values in HINT.findall(m[6]) if m[6] else ():
@@ -92,6 +95,7 @@ class Page:
                 if kind.lower() != "id" or not (re.fullmatch("h[1-6]", tag) or tag == "section" and any(self.tags[e] in ("article", "main") for e in stack)):
                     names += "".join(values).split()
             self.tags.append(tag)
+            self.open[tag] += 1
             self.hints.append(frozenset(map(meaning, names)))
             self.parents.append(stack[-1])
             self.starts.append(m.start())
@@ -103,13 +107,31 @@ class Page:
     def _close(self, stack: list[int], at: int, end: int) -> None:
         for element in stack[at:]:
             self.ends[element] = end
+            self.open[self.tags[element]] -= 1
         del stack[at:]
 
     def subtrees(self) -> dict[int, int]:
-        """Hashes of the elements that a template can be made of: blocks, but no prose inside an article."""
+        """Hashes of the elements that a template can be made of: blocks, but no prose inside an article.
+
+        An element's hash is made of the hashes of those in it and the source between them, so every character is
+        read once. White space counts as one blank.
+        """
         inside = self.within(("article", "main"))
-        return {i: int.from_bytes(hashlib.blake2b(" ".join(self.source[self.starts[i]:self.ends[i]].split()).encode(errors="replace"), digest_size=8).digest(), "little", signed=True)
-                for i, tag in enumerate(self.tags) if tag in BLOCK and tag not in ("html", "body", "article", "main") and not (inside[i] and tag in PROSE)}
+        hashes, children = [b""] * len(self.tags), [[] for _ in self.tags]
+        for i in range(len(self.tags) - 1, 0, -1):
+            at, own = self.starts[i], hashlib.blake2b(digest_size=8)
+            for child in reversed(children[i]):
+                own.update(" ".join(self.source[at:self.starts[child]].split()).encode(errors="replace") + b"\0" + hashes[child])
+                at = self.ends[child]
+            own.update(" ".join(self.source[at:self.ends[i]].split()).encode(errors="replace"))
+            hashes[i] = own.digest()
+            children[self.parents[i]].append(i)
+        return {i: int.from_bytes(hashes[i], "little", signed=True) for i, tag in enumerate(self.tags)
+                if tag in BLOCK and tag not in ("html", "body", "article", "main") and not (inside[i] and tag in PROSE)}
+
+    def content(self) -> str:
+        """All text of the page but its title."""
+        return " ".join(" ".join(run for _, run in self.runs if run).split())
 
     def within(self, tags: tuple[str, ...]) -> list[bool]:
         """Whether each element is or lies in one with such a tag."""
@@ -161,29 +183,39 @@ class Page:
         return "\n".join(blocks)
 
 
+def digest(text: str) -> int:
+    return int.from_bytes(hashlib.blake2b(text.encode(errors="replace"), digest_size=8).digest(), "little", signed=True)
+
+
 def host_templates(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE) -> DataFrame:
     """(host, template): hashes of the subtrees that recur on a host's pages.
 
-    Pages are told apart by title, so copies of one article don't make its parts a template. A
-    subtree recurs if it stands on at least ``min_pages`` and the share ``min_share`` of the host's
-    titles. A host has at most (blocks on a page) / ``min_share`` of them.
+    Pages are told apart by title, so copies of one article don't make its parts a template. Where all pages of a host
+    have the same title or none, they are told apart by their text. A subtree recurs if it stands on at
+    least ``min_pages`` and the share ``min_share`` of the host's different pages. A host has at most (blocks on a
+    page) / ``min_share`` of them.
     """
 
     def hashed(batches):
         for batch in batches:
-            hosts, titles, found = [], [], []
+            hosts, titles, texts, found = [], [], [], []
             for host, source in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 page = Page(source or "")
                 hosts.append(host)
-                titles.append(int.from_bytes(hashlib.blake2b(page.title.encode(errors="replace"), digest_size=8).digest(), "little", signed=True))
+                titles.append(digest(page.title))
+                texts.append(digest(page.content()))
                 found.append([0, *set(page.subtrees().values())])  # 0: the page itself
-            yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(titles, pa.int64()), pa.array(found, pa.list_(pa.int64()))], names=["host", "title", "subtrees"])
-
-    rows = pages.select("host", "html").where(F.col("host").isNotNull()).mapInArrow(hashed, "host string, title long, subtrees array<long>")
-    counts = rows.select("host", "title", F.explode("subtrees").alias("subtree")).distinct().groupBy("host", "subtree").agg(F.count(F.lit(1)).alias("n"))
+            yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(titles, pa.int64()), pa.array(texts, pa.int64()), pa.array(found, pa.list_(pa.int64()))],
+                                             names=["host", "title", "content", "subtrees"])
+
+    parsed = pages.select("host", "html").where(F.col("host").isNotNull()).mapInArrow(hashed, "host string, title long, content long, subtrees array<long>")
+    rows = stored(parsed, "page-subtrees")
+    alike = rows.groupBy("host").agg((F.min("title") == F.max("title")).alias("alike"))
+    named = rows.join(alike, "host").withColumn("page", F.when(F.col("alike"), F.col("content")).otherwise(F.col("title")))
+    counts = named.select("host", "page", F.explode("subtrees").alias("subtree")).distinct().groupBy("host", "subtree").agg(F.count(F.lit(1)).alias("n"))
     many = stored(counts.where(F.col("n") >= min_pages), "recurring-subtrees")
-    titles = many.where(F.col("subtree") == 0).select("host", F.col("n").alias("titles"))
-    return many.where(F.col("subtree") != 0).join(titles, "host").where(F.col("n") >= min_share * F.col("titles")).groupBy("host").agg(F.collect_list("subtree").alias("template"))
+    whole = many.where(F.col("subtree") == 0).select("host", F.col("n").alias("pages"))
+    return many.where(F.col("subtree") != 0).join(whole, "host").where(F.col("n") >= min_share * F.col("pages")).groupBy("host").agg(F.collect_list("subtree").alias("template"))
 
 
 def extract(pages: DataFrame) -> DataFrame:

@@ -53,6 +53,7 @@ what when where which while who whole why will wish with within without woman wo
 young""".split()
 RANK = {word: math.log10(i + 2) for i, word in reversed([*enumerate(WORDS)])}
 LONGEST = max(map(len, WORDS))
+STARTS = {word[:3] for word in WORDS}
 PLAIN = str.maketrans("@4301!$57", "aaeoiisst")  # letters written as digits and signs
 ROWS = ("`1234567890-=", "qwertyuiop[]\\", "asdfghjkl;'", "zxcvbnm,./", "abcdefghijklmnopqrstuvwxyz")
 NEXT = {a + b for row in ROWS for a, b in [*zip(row, row[1:]), *zip(row[1:], row)]}
@@ -70,29 +71,31 @@ def guess_cost(value: str) -> float:
     def offer(end: int, cost: float) -> None:
         best[end] = min(best[end], cost)
 
-    walk = repeat = 0
+    walk = 0
+    same = dict.fromkeys((1, 2, 3, 4), 0)  # up to where each character equals the one so many before it
     for at in range(size):
         base = best[at]
         offer(at + 1, base + single[at])
-        for end in range(at + 3, min(size, at + LONGEST) + 1):
-            for text, extra in ((low, 0.0), (plain, 0.3)):
-                if (rank := RANK.get(text[at:end])) is not None:
-                    offer(end, base + rank + extra + 0.3 * (value[at:end] != low[at:end]))
+        for text, extra in ((low, 0.0), (plain, 0.3)):
+            if text[at:at + 3] in STARTS:
+                for end in range(at + 3, min(size, at + LONGEST) + 1):
+                    if (rank := RANK.get(text[at:end])) is not None:
+                        offer(end, base + rank + extra + 0.3 * (value[at:end] != low[at:end]))
         if low[at].isdigit():
-            for found in (DATE.match(low, at),):
-                if found:
-                    offer(found.end(), base + (2.0 if found.end() - at == 4 else 4.5))
+            if found := DATE.match(low, at):
+                offer(found.end(), base + (2.0 if found.end() - at == 4 else 4.5))
         walk = max(walk, at + 1)
         while walk < size and low[walk - 1] + low[walk] in NEXT:
             walk += 1
         if walk - at >= 3:
             offer(walk, base + 1.5 + math.log10(walk - at))
-        for unit in (1, 2, 3, 4):
-            repeat = at + unit
-            if low[at:repeat] == low[repeat:repeat + unit]:
-                while low[at:at + unit] == low[repeat:repeat + unit]:
-                    repeat += unit
-                offer(repeat, base + sum(single[at:at + unit]) + math.log10((repeat - at) / unit))
+        for unit, end in same.items():
+            end = max(end, at + unit)
+            while end < size and low[end] == low[end - unit]:
+                end += 1
+            same[unit] = end
+            if (times := (end - at) // unit) > 1:
+                offer(at + times * unit, base + sum(single[at:at + unit]) + math.log10(times))
     return best[size]
 
 

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from rxmart.session import scratch_path
 
-BLOCKS = 256  # per old shard
+BLOCKS = 256  # per old shard at least
+BLOCK_BYTES = 1 << 26  # of a block, about: one task orders it
 
 
 def cheapest_flow(supply: list[int], capacity: list[int], cost: list[list[int]]) -> list[list[int]]:
@@ -82,16 +83,19 @@ def plan_blocks(blocks: list[tuple[int, int, int]], shards: int) -> tuple[list[i
     return to, homes
 
 
-def reshard(docs: DataFrame, old_shard: str | Column, shards: int, size: Column, order: list[str], blocks: int = BLOCKS) -> DataFrame:
+def reshard(docs: DataFrame, old_shard: str | Column, shards: int, size: Column, order: list[str], blocks: int | None = None) -> DataFrame:
     """Move rows from their old shards to ``shards`` new ones of nearly equal bytes and write the affected files.
 
     Returns the rows as read from their new places, with ``shard`` and ``slot`` (gapless from 0). Null
     counts as an old shard of its own. ``order`` names the columns that order the rows of a block;
-    equal rows are interchangeable. Columns named ``shard`` and ``slot`` are replaced,
+    equal rows are interchangeable. ``blocks`` per old shard grow with the table unless given. Columns named ``shard`` and ``slot`` are replaced,
     others stay as they are. An empty table gives no rows.
     """
     spark, docs = docs.sparkSession, docs.drop("shard", "slot")
     old = old_shard if isinstance(old_shard, Column) else F.col(old_shard)
+    if blocks is None:
+        largest = docs.groupBy(old.cast("string")).agg(F.sum(size).alias("bytes")).agg(F.max("bytes")).first()[0] or 0
+        blocks = max(BLOCKS, int(largest) // BLOCK_BYTES)
     rows = docs.withColumns({"_old": old.cast("string"), "_block": F.pmod(F.xxhash64(*order), F.lit(blocks)).cast("int")})
     found = rows.groupBy("_old", "_block").agg(F.sum(size).cast("long").alias("bytes"), F.count(F.lit(1)).alias("n")).collect()  # old shards x blocks at most
     found.sort(key=lambda r: (r["_old"] is None, r["_old"] or "", r["_block"]))

@@ -102,7 +102,7 @@ class WordEncoder:
 
     The tokenizer cuts before every single blank that stands between two other characters, and
     encodes what lies between the cuts on its own; so the ids of a text are those of its words in
-    turn. A text with white space next to a blank is encoded as a whole.
+    turn. A text with white space next to a blank, or with the string of an added token, is encoded as a whole.
     """
 
     def __init__(self, path: str):
@@ -110,7 +110,7 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         vocabulary = self.tokenizer.get_vocab()
         self.begins = np.zeros(max(vocabulary.values()) + 1, bool)
         self.begins[[i for token, i in vocabulary.items() if token.startswith(BLANK)]] = True
@@ -137,7 +137,7 @@ class WordEncoder:
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         if len(self.places) > KNOWN_WORDS:
             self.forget()
-        words = [[text[:cut], *text[cut + 1:].split(" ")] if (cut := text.find(" ")) >= 0 else [text] for text in texts]
+        words = [[text[:cut], *text[cut + 1:].split(" ")] if (cut := text.find(" ")) >= 0 and not any(s in text for s in self.special) else [text] for text in texts]
         new: dict[str, None] = dict.fromkeys(w for row in words for w in row[1:] if w not in self.places)
         if new:
             ids, lengths = self.encode_words(list(new))

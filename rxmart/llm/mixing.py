@@ -133,11 +133,12 @@ def draws(spark, words: list[int], wanted: list[float], block: int = BLOCK_WORDS
     return dealt(table, -(-sum(totals) // DRAWS), "shard", "source", "first").mapInArrow(expand, "_source int, _block long, shard int, slot long")
 
 
-def taken_spans(rows: DataFrame, weights=lambda i: i % 3 + 1, block: int = BLOCK_WORDS, shards: int = SHARDS, seed: int = 0) -> tuple[DataFrame, DataFrame]:
-    """The rows laid out, with their source's size and target, and a row per document part and block.
+def plan(rows: DataFrame, weights=lambda i: i % 3 + 1, block: int = BLOCK_WORDS, shards: int = SHARDS, seed: int = 0) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The rows laid out with their source's size and target, the parts of them in each block, and the blocks drawn.
 
-    ``weights`` gives a source's weight by its position. Parts have the document's ``_id``, the words
-    ``first`` to ``last`` (exclusive) of it that lie in the block, and how often the mix ``uses`` them.
+    ``weights`` gives a source's weight by its position. A part has its row's ``_id`` and place ``_start`` in the source,
+    and the words ``first`` to ``last`` (exclusive) of the row that lie in the block. Parts and draws
+    meet by source and block number.
     """
     placed, names, words = laid_out(rows)
     wanted = targets(words, [weights(i) for i in range(len(names))])
@@ -145,30 +146,60 @@ def taken_spans(rows: DataFrame, weights=lambda i: i % 3 + 1, block: int = BLOCK
     placed = placed.join(F.broadcast(known), "_source")
     end = F.col("_start") + F.col("size") - 1
     pieces = placed.where(F.col("size") > 0).select("_source", "_id", "_start", "size", F.explode(F.sequence(F.floor(F.col("_start") / block), F.floor(end / block))).alias("_block"))
-    used = draws(rows.sparkSession, words, wanted, block, shards, seed).groupBy("_source", "_block").agg(F.count(F.lit(1)).alias("uses"))
     first = F.greatest(F.col("_block") * block - F.col("_start"), F.lit(0))
     last = F.least((F.col("_block") + 1) * block - F.col("_start"), F.col("size"))
+    parts = pieces.select("_source", "_block", "_id", "_start", first.alias("first"), last.alias("last"))
     # The draws grow out of a few rows, whose size would wrongly suggest a broadcast.
-    return placed, pieces.join(used.hint("merge"), ["_source", "_block"]).select("_id", first.alias("first"), last.alias("last"), "uses")
+    return placed, parts, draws(rows.sparkSession, words, wanted, block, shards, seed).hint("merge")
 
 
 def mix_counts(docs: DataFrame, **how) -> DataFrame:
-    """Per document: its words (``size``), its source's words and target, and the words the mix takes from it (``taken``).
+    """Per document: its words (``size``), its source's words and target, and its words in all output shards (``taken``).
 
-    A text without words, or null, has size 0 and nothing is taken from it. Takes the options of ``taken_spans``.
+    A text without words, or null, has size 0 and nothing is taken from it. Takes the options of ``plan``.
     """
-    placed, spans = taken_spans(numbered(docs.select(*measured("doc_id", "text", "source"))), **how)
-    taken = spans.groupBy("_id").agg(F.sum((F.col("last") - F.col("first")) * F.col("uses")).alias("taken"))
+    placed, parts, drawn = plan(numbered(docs.select(*measured("doc_id", "text", "source"))), **how)
+    taken = parts.join(drawn, ["_source", "_block"]).groupBy("_id").agg(F.sum(F.col("last") - F.col("first")).alias("taken"))
     return placed.join(taken, "_id", "left").select("doc_id", "source", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
 
 
-def cut_text(text: np.ndarray, spans: list[dict]) -> list[bytes]:
-    """The text once for each pass over any of its words, with the words taken in that pass.
+def word_ends(text: np.ndarray) -> np.ndarray:
+    """Where the words of a UTF-8 text end, after a 0. A word takes the white space before it along."""
+    gap = (text == 32) | ((text >= 9) & (text <= 13))
+    return np.concatenate([[0], np.flatnonzero(~gap & np.append(gap[1:], True)) + 1])
+
+
+def cut_parts(batches):
+    """Arrow batches of (text, parts) to batches of (_source, _block, _start, text), a row per part."""
+    for batch in batches:
+        raw, at = utf8(batch.column(0))
+        for i, parts in enumerate(batch.column(1)):
+            text, parts = raw[at[i]:at[i + 1]], parts.as_py()
+            ends = word_ends(text)
+            found = [text[ends[p["first"]]:ends[p["last"]]].tobytes().decode() for p in parts]
+            yield pa.RecordBatch.from_arrays([pa.array([p[k] for p in parts], t) for k, t in (("_source", pa.int32()), ("_block", pa.int64()), ("_start", pa.int64()))] + [pa.array(found, pa.string())],
+                                             names=["_source", "_block", "_start", "text"])
+
 
-    ``text`` is UTF-8. A word takes the white space before it along; taken whole, the text is unchanged.
+def packed_shards(docs: DataFrame, **how) -> DataFrame:
+    """(shard, slot, source, text): the output shards, a row for each block drawn, ``slot`` counting from 0 in each shard.
+
+    A block has ``block`` words of its source, fewer at the source's end. Documents within it are parted by a
+    line end. Takes the options of ``plan``.
     """
-    gap = (text == 32) | ((text >= 9) & (text <= 13))
-    ends = np.concatenate([[0], np.flatnonzero(~gap & np.append(gap[1:], True)) + 1])
+    rows = numbered(docs.select("doc_id", "text", "source"))
+    placed, parts, drawn = plan(rows.select("_id", *measured("doc_id", "text", "source")), **how)
+    of_row = parts.groupBy("_id").agg(F.collect_list(F.struct("_source", "_block", "_start", "first", "last")).alias("parts"))
+    cut = rows.join(of_row, "_id").select("text", "parts").mapInArrow(cut_parts, "_source int, _block long, _start long, text string")
+    texts = F.transform(F.array_sort(F.collect_list(F.struct("_start", "text"))), lambda p: p["text"])
+    blocks = cut.groupBy("_source", "_block").agg(F.array_join(texts, "\n").alias("text"))
+    names = placed.select("_source", "source").distinct()
+    return drawn.join(blocks, ["_source", "_block"]).join(names, "_source").select("shard", "slot", "source", "text")
+
+
+def cut_text(text: np.ndarray, spans: list[dict]) -> list[bytes]:
+    """The UTF-8 text once for each pass over any of its words, with the words taken in that pass; taken whole, it is unchanged."""
+    ends = word_ends(text)
     out = []
     for turn in range(1, max(s["uses"] for s in spans) + 1):
         taken = [s for s in spans if s["uses"] >= turn]
@@ -201,7 +232,8 @@ def mixed_documents(docs: DataFrame, **how) -> DataFrame:
     """
     rest = F.struct(*[c for c in docs.columns if c != "text"]).alias("_rest")
     rows = numbered(docs.select("text", rest))
-    _, spans = taken_spans(rows.select("_id", *measured("_rest.doc_id", "text", "_rest.source")), **how)
+    _, pieces, drawn = plan(rows.select("_id", *measured("_rest.doc_id", "text", "_rest.source")), **how)
+    spans = pieces.join(drawn.groupBy("_source", "_block").agg(F.count(F.lit(1)).alias("uses")).hint("merge"), ["_source", "_block"])
     parts = spans.groupBy("_id").agg(F.array_sort(F.collect_list(F.struct("first", "last", "uses"))).alias("_spans"))
     schema = StructType([rows.schema["text"], rows.schema["_rest"]])
     out = rows.join(parts, "_id").select("_spans", "text", "_rest").mapInArrow(cut_documents, schema)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxmart.context import DEFAULT_RUN, RunContext
-from rxmart.functions import level_number
+from rxmart.functions import level_number, null_safe_keys
 from rxmart.operators import ranking as rk
 from rxmart.operators import specialty as sp
 from rxmart.operators.enrich import geo_labels
@@ -170,6 +170,22 @@ def stage_audit_counts(spark: SparkSession, root: str, run: RunContext = DEFAULT
     return reduce(DataFrame.unionByName, long)
 
 
+def customer_list_changes(spark: SparkSession, root: str, run: RunContext = DEFAULT_RUN, previous: str = "C2026W51") -> DataFrame:
+    """Who entered, left or moved on the top customer lists between two cycles, with ranks and metrics in both."""
+    t = Tables(spark, root)
+
+    def ranked(cycle: str, side: str) -> DataFrame:
+        rows = scan_cycle(t.specialty_weekly, cycle)
+        ranks = rk.overall_ranks(rk.with_metric(sp.base_rows(rows, t.geo_closure), rk.brand_type_of_ids(rows, t.rule_config)))
+        return ranks.select(*LIST_KEYS, F.col("cur_rank").alias(f"{side}_rank"), F.col("cur_metric").alias(f"{side}_metric")).alias(side)
+
+    both = ranked(previous, "old").join(ranked(run.cycle_id, "new"), null_safe_keys("old", "new", LIST_KEYS), "full")
+    was, is_now = (F.coalesce(F.col(f"{side}_rank") <= run.list_size, F.lit(False)) for side in ("old", "new"))
+    movement = F.when(was & is_now, "stayed").when(is_now, "entered").otherwise("left")
+    return both.where(was | is_now).select(*[F.coalesce(f"old.{k}", f"new.{k}").alias(k) for k in LIST_KEYS], movement.alias("movement"),
+                                           "old_rank", "new_rank", "old_metric", "new_metric")
+
+
 # Expected-result SQL. Shared steps: distinct GEO rows, the roll-up base, brand types, metric rows, ranks, lists.
 _GROUP = "bucket_id, geo_id, customer_class, market_id, brand_id"
 _LEVEL = ("CASE g.level WHEN 'TERR' THEN 1 WHEN 'DIST' THEN 2 WHEN 'REG' THEN 3 WHEN 'AREA' THEN 4 "
@@ -371,3 +387,15 @@ UNION ALL SELECT 'combined', count(*) FROM combined
 UNION ALL SELECT 'hierarchy', count(*) FROM base
 UNION ALL SELECT 'list:' || l.list_label, count(s.list_label) FROM labels l LEFT JOIN stacked s USING (list_label)
   GROUP BY l.list_label"""
+
+
+def _ranks_of_cycle(cycle: str) -> str:
+    return f"(WITH specialty_weekly AS (SELECT * FROM main.specialty_weekly WHERE cycle_id = '{cycle}'), {_BASE} SELECT * FROM ranks)"
+
+
+CUSTOMER_LIST_CHANGES_SQL = f"""
+SELECT {", ".join(f"coalesce(o.{k}, n.{k}) AS {k}" for k in LIST_KEYS)},
+  CASE WHEN o.cur_rank <= 10 AND n.cur_rank <= 10 THEN 'stayed' WHEN n.cur_rank <= 10 THEN 'entered' ELSE 'left' END AS movement,
+  o.cur_rank AS old_rank, n.cur_rank AS new_rank, o.cur_metric AS old_metric, n.cur_metric AS new_metric
+FROM {_ranks_of_cycle("C2026W51")} o FULL JOIN {_ranks_of_cycle("C2026W52")} n ON {" AND ".join(f"o.{k} IS NOT DISTINCT FROM n.{k}" for k in LIST_KEYS)}
+WHERE o.cur_rank <= 10 OR n.cur_rank <= 10"""

@@ -14,6 +14,7 @@ from rxmart.operators import periods as p
 from rxmart.operators import rollups as ro
 from rxmart.operators import rules as r
 from rxmart.operators.analytics import volume_deciles
+from rxmart.operators.forecast import weekly_forecast
 from rxmart.operators.quality import current_records
 from rxmart.plans import territory_sales as ts
 from rxmart.sources.sinks import materialize
@@ -98,6 +99,51 @@ def sales_reconciliation(spark: SparkSession, root: str, run: RunContext = DEFAU
         F.sum("records").alias("records"), F.coalesce(F.sum("trx"), F.lit(0.0)).alias("trx"))
 
 
+def new_writer_retention(spark: SparkSession, root: str, run: RunContext = DEFAULT_RUN) -> DataFrame:
+    """Of the prescribers who started to write a brand in a month, how many write it in each month since."""
+    t = Tables(spark, root)
+    people = e.opted_in(t.prescribers.where(F.col("customer_class") == "HCP")).select("customer_id")
+    month = lambda c: F.trunc(c, "month")
+    writers = t.nbrx_weekly.where("nbrx > 0").join(people, "customer_id", "left_semi").groupBy("customer_id", "brand_id").agg(
+        month(F.min("sale_date")).alias("cohort_month"))
+    last = month(F.lit(run.report_week))
+    since = lambda late, early: F.months_between(late, early).cast("int")
+    sizes = writers.where(F.col("cohort_month") <= last).groupBy("brand_id", "cohort_month").agg(F.count(F.lit(1)).alias("writers"))
+    cells = sizes.withColumn("months_since", F.explode(F.sequence(F.lit(0), since(last, F.col("cohort_month")))))
+    written = current_records(t.rx_weekly, ["brand_id"]).groupBy("customer_id", "brand_id", month("sale_date").alias("month")).agg(
+        F.sum("trx").alias("trx")).where("trx > 0")
+    active = writers.join(written, ["customer_id", "brand_id"]).withColumn("months_since", since(F.col("month"), F.col("cohort_month"))) \
+        .groupBy("brand_id", "cohort_month", "months_since").agg(F.count(F.lit(1)).alias("active"))
+    found = cells.join(active, ["brand_id", "cohort_month", "months_since"], "left").withColumn("active", F.coalesce("active", F.lit(0)))
+    return found.select("brand_id", "cohort_month", "months_since", "writers", "active", (F.col("active") / F.col("writers")).alias("retention"))
+
+
+def territory_trx_forecast(spark: SparkSession, root: str, run: RunContext = DEFAULT_RUN) -> DataFrame:
+    """Weekly volume of each brand and market per territory for the quarter after the reporting week."""
+    series = ["territory_id", "market_id", "brand_id"]
+    totals = current_records(Tables(spark, root).rx_weekly, ["market_id", "brand_id"]).groupBy(*series, "sale_date").agg(F.sum("trx").alias("trx"))
+    return weekly_forecast(totals, series, run.report_week, weeks=104, ahead=13)
+
+
+NEW_WRITER_RETENTION_SQL = """
+WITH writers AS (
+  SELECT customer_id, brand_id, date_trunc('month', min(sale_date))::DATE AS cohort_month FROM nbrx_weekly
+  WHERE nbrx > 0 AND customer_id IN (SELECT customer_id FROM prescribers WHERE customer_class = 'HCP' AND NOT opted_out) GROUP BY ALL
+),
+current AS (
+  SELECT * FROM (SELECT DISTINCT * FROM rx_weekly) QUALIFY load_date = max(load_date) OVER (
+    PARTITION BY customer_id, territory_id, product_id, plan_id, channel_id, source_id, sale_date)
+),
+written AS (
+  SELECT customer_id, brand_id, date_trunc('month', sale_date)::DATE AS written_month FROM current GROUP BY ALL HAVING sum(trx) > 0
+),
+sizes AS (SELECT brand_id, cohort_month, count(*) AS writers FROM writers WHERE cohort_month <= DATE '2026-12-01' GROUP BY ALL),
+cells AS (SELECT *, unnest(range(0, datediff('month', cohort_month, DATE '2026-12-01') + 1)) AS months_since FROM sizes)
+SELECT c.brand_id, c.cohort_month, CAST(c.months_since AS INTEGER) AS months_since, c.writers, count(m.customer_id) AS active, count(m.customer_id) / c.writers AS retention
+FROM cells c LEFT JOIN (SELECT * FROM writers JOIN written USING (customer_id, brand_id)) m
+  ON m.brand_id = c.brand_id AND m.cohort_month = c.cohort_month AND datediff('month', c.cohort_month, m.written_month) = c.months_since
+GROUP BY c.brand_id, c.cohort_month, c.months_since, c.writers"""
+
 PRESCRIBER_DECILES_SQL = """
 WITH current AS (
   SELECT * FROM (SELECT DISTINCT * FROM rx_weekly) QUALIFY load_date = max(load_date) OVER (

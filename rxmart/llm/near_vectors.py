@@ -3,7 +3,8 @@
 Two codebooks, one for each half of the vectors, span a grid of cells. A vector lies in the cell of
 its nearest centroids and visits the cells nearest to it in the order of the multi-sequence
 algorithm. How many it visits is set on a sample, so that a partner at the threshold is met with the
-wanted probability. What it meets is verified by exact cosines.
+wanted probability. What it meets is verified by exact cosines. The codebooks grow with the table: a finer
+grid takes more visits, but each meets fewer vectors.
 """
 
 from __future__ import annotations
@@ -19,7 +20,9 @@ from rxmart.llm.columns import stored
 from rxmart.llm.graph import components
 
 COSINE = 0.93
-CENTROIDS = 16  # per half
+CENTROIDS = 16  # per half, at least
+MOST_CENTROIDS = 1024
+VISIT = 200  # comparisons that cost as much as carrying a vector to one more cell
 SAMPLE = 20_000
 TRIALS = 4_000
 RECALL = 0.999
@@ -58,25 +61,40 @@ def nearest_cells(first: np.ndarray, second: np.ndarray, count: int) -> list[int
     return out
 
 
-def fit(sample: np.ndarray, cosine: float, recall: float = RECALL, centroids: int = CENTROIDS) -> tuple[np.ndarray, np.ndarray, int]:
+def visits_needed(own: np.ndarray, partner: np.ndarray, books: list[np.ndarray], recall: float) -> int:
+    """Cells that vectors visit until the share ``recall`` of them has met the cell of its partner."""
+    cut = books[0].shape[1]
+    halves = [(own[:, :cut], partner[:, :cut]), (own[:, cut:], partner[:, cut:])]
+    (first, a), (second, b) = [(distances(x, book), distances(y, book).argmin(1)) for (x, y), book in zip(halves, books)]
+    each = np.arange(len(own))
+    total = first[each, a] + second[each, b]
+    rank = [np.searchsorted(np.sort(near), far - others).sum() for near, others, far in zip(second, first, total)]
+    return min(int(np.quantile(rank, recall, method="higher")) + 1, len(books[0]) * len(books[1]))
+
+
+def fit(sample: np.ndarray, cosine: float, recall: float = RECALL, peers: float = 0) -> tuple[np.ndarray, np.ndarray, int]:
     """Both codebooks, and how many cells a vector visits.
 
     Partners at exactly the threshold are made from sampled vectors in random directions; the number
-    of cells is the one within which the share ``recall`` of them lies.
+    of cells is the one within which the share ``recall`` of them lies. The codebooks double while that
+    makes the search cheaper for vectors that have ``peers`` others to be told from.
     """
     cut = sample.shape[1] // 2
-    books = [codebook(half, min(centroids, len(sample))) for half in (sample[:, :cut], sample[:, cut:])]
     rng = np.random.default_rng(4)
     own = sample[rng.integers(len(sample), size=TRIALS)]
     side = rng.normal(size=own.shape)
     side -= (side * own).sum(1, keepdims=True) * own
     norm = np.linalg.norm(side, axis=1, keepdims=True)
     partner = cosine * own + np.sqrt(1 - cosine ** 2) * side / np.where(norm > 0, norm, 1)
-    home = distances(partner[:, :cut], books[0]).argmin(1) * len(books[1]) + distances(partner[:, cut:], books[1]).argmin(1)
-    total = distances(own[:, :cut], books[0])[:, :, None] + distances(own[:, cut:], books[1])[:, None, :]
-    total = total.reshape(len(own), -1)
-    rank = (total < total[np.arange(len(own)), home][:, None]).sum(1)
-    return books[0], books[1], int(np.quantile(rank, recall, method="higher")) + 1
+    best, least, size = None, np.inf, min(CENTROIDS, len(sample))
+    while best is None or size <= min(MOST_CENTROIDS, len(sample) // 16):
+        books = [codebook(half, size) for half in (sample[:, :cut], sample[:, cut:])]
+        count = visits_needed(own, partner, books, recall)
+        cost = count * (VISIT + peers / size ** 2)
+        if cost >= least:
+            break
+        best, least, size = (*books, count), cost, 2 * size
+    return best
 
 
 def near_duplicates(vectors: DataFrame, cosine: float = COSINE, recall: float = RECALL) -> DataFrame:
@@ -96,11 +114,13 @@ def near_duplicates(vectors: DataFrame, cosine: float = COSINE, recall: float =
     kinds = stored(kinds.withColumns({"id": F.monotonically_increasing_id(), "size": F.size("vector")}), "distinct-vectors")
 
     books = {}
-    for size, n in kinds.groupBy("size").count().collect():  # a few lengths
+    labels = kinds.groupBy("size", "label").agg(F.count(F.lit(1)).alias("n"))
+    peers = F.sum(F.col("n").cast("double") ** 2) / F.sum("n")
+    for size, n, others in labels.groupBy("size").agg(F.sum("n"), peers).collect():  # a few lengths
         some = kinds.where((F.col("size") == size) & (F.pmod(F.xxhash64("id"), F.lit(1_000_003)) < SAMPLE / n * 1_000_003)).select("vector").limit(2 * SAMPLE).toArrow()
         flat = some["vector"].combine_chunks().flatten().to_numpy().reshape(-1, size)
         if len(flat):
-            books[size] = fit(unit(flat), cosine, recall)
+            books[size] = fit(unit(flat), cosine, recall, others)
     known = spark.sparkContext.broadcast(books)
 
     def visit(batches):
@@ -112,9 +132,11 @@ def near_duplicates(vectors: DataFrame, cosine: float = COSINE, recall: float =
                 at = np.flatnonzero(sizes == size)
                 first, second, count = known.value.get(size, (np.zeros((1, size // 2)), np.zeros((1, size - size // 2)), 1))
                 own = unit(flat[(ends[at][:, None] + np.arange(size))])
-                near = zip(distances(own[:, :size // 2], first), distances(own[:, size // 2:], second))
-                for i, (a, b) in zip(at.tolist(), near):
-                    cells[i] = nearest_cells(a, b, count)
+                for low in range(0, len(at), 1024):
+                    some = own[low:low + 1024]
+                    near = zip(distances(some[:, :size // 2], first), distances(some[:, size // 2:], second))
+                    for i, (a, b) in zip(at[low:low + 1024].tolist(), near):
+                        cells[i] = nearest_cells(a, b, count)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(cells, pa.list_(pa.int32()))], names=["id", "label", "copies", "vector", "size", "cells"])
 
     label = next(f.dataType.simpleString() for f in vectors.schema if f.name == "label")

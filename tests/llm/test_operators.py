@@ -200,3 +200,20 @@ def test_near_vectors_equal_brute_force(spark):
     unit = all_ / np.linalg.norm(all_, axis=1)[:, None]
     linked = (unit @ unit.T >= 0.93) & (np.arange(len(all_))[:, None] % 2 == np.arange(len(all_)) % 2)
     assert [found[i] for i in range(len(all_))] == (linked.sum(1) - 1).tolist() and all(found[i] == 0 for i in range(100, 105))
+
+
+def test_vector_grid_grows_with_the_table_and_keeps_its_recall():
+    rng = np.random.default_rng(2)
+    rows = near_vectors.unit(rng.normal(size=(50, 16))[rng.integers(50, size=4000)] + 0.5 * rng.normal(size=(4000, 16)))
+    met = {}
+    for peers in (1e3, 1e7):
+        first, second, count = near_vectors.fit(rows, 0.93, peers=peers)
+        cells = len(first) * len(second)
+        met[peers] = count / cells
+        own = rng.normal(size=(300, 16))
+        own -= (own * rows[:300]).sum(1, keepdims=True) * rows[:300]
+        partner = 0.93 * rows[:300] + np.sqrt(1 - 0.93 ** 2) * near_vectors.unit(own)
+        near = lambda x: (near_vectors.distances(x[:, :8], first), near_vectors.distances(x[:, 8:], second))
+        home = [near_vectors.nearest_cells(a, b, 1)[0] for a, b in zip(*near(partner))]
+        assert np.mean([h in near_vectors.nearest_cells(a, b, count) for h, a, b in zip(home, *near(rows[:300]))]) > 0.98
+    assert met[1e7] < met[1e3] / 4

@@ -4,11 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxmart.operators.windows import distributed_row_number
-
+from rxmart.operators.windows import distributed_row_number, sums_before
 
 
 def weekly_trend(facts: DataFrame, last_week: dt.date, weeks: int, keys: list[str], measure: str = "trx"
@@ -79,19 +78,17 @@ def volume_deciles(volumes: DataFrame, group: str, item: str) -> DataFrame:
     """Deciles 10 to 1 of equal ``volume`` per group, largest first, ties by ``item``; 0 without volume.
 
     What stands before an item is the volume of all larger items plus that of the equal ones before it.
-    The first comes from one row per distinct volume and the second from a range-sliced numbering, so no
-    task holds a whole group.
+    The first comes from one row per distinct volume and the second from their numbering, both summed in
+    slices, so no task holds a whole group.
     """
     some = volumes.where(F.col("volume") > 0)
-    larger = Window.partitionBy(group).orderBy(F.col("volume").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    every = Window.partitionBy(group)
-    steps = some.groupBy(group, "volume").agg(F.count(F.lit(1)).alias("_n")).select(
-        group, "volume",
-        F.coalesce(F.sum(F.col("volume") * F.col("_n")).over(larger), F.lit(0.0)).alias("_larger"),
-        F.coalesce(F.sum("_n").over(larger), F.lit(0)).alias("_before"),
-        F.sum(F.col("volume") * F.col("_n")).over(every).alias("_total"))
+    steps = some.groupBy(group, "volume").agg(F.count(F.lit(1)).alias("_n"))
+    steps = sums_before(steps, [group], [F.col("volume").desc()], {"_larger": F.col("volume") * F.col("_n"), "_before": F.col("_n")})
+    totals = some.groupBy(F.col(group).alias("_group")).agg(F.sum("volume").alias("_total"))
     numbered = distributed_row_number(some, [group], [F.col("volume").desc(), F.col(item).asc()], "_pos")
     ahead = F.col("_larger") + F.col("volume") * (F.col("_pos") - 1 - F.col("_before"))
-    ranked = numbered.join(steps, [group, "volume"]).select(
+    same = [F.col(f"i.{group}").eqNullSafe(F.col(f"s.{group}")), F.col("i.volume") == F.col("s.volume")]
+    placed = numbered.alias("i").join(steps.alias("s"), same).select("i.*", "_larger", "_before")
+    ranked = placed.join(totals, F.col(group).eqNullSafe(F.col("_group"))).select(
         group, item, "volume", (10 - F.floor(10 * ahead / F.col("_total"))).cast("int").alias("decile"))
     return ranked.unionByName(volumes.where(F.col("volume") <= 0).select(group, item, "volume", F.lit(0).alias("decile")))

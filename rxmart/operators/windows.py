@@ -68,40 +68,38 @@ def join_group_values(df: DataFrame, keys: list[str], aggs: list) -> DataFrame:
     return joined.select(*kept, *[F.col(f"_g_{n}").alias(n) for n in names if n not in df.columns])
 
 
-def distributed_row_number(df: DataFrame, group: list[str], order: list, name: str,
-                           partitions: int | None = None) -> DataFrame:
-    """row_number() over (partition by ``group`` order by ``order``) without holding a group in one task.
-
-    Rows are range-partitioned on (group, order), so a large group is cut into
-    consecutive slices across tasks. Each slice is numbered locally; the
-    number of rows of the group in earlier slices is added as an offset. Only
-    groups that span slices need an offset, at most a few per slice, so the
-    offset table is small. ``order`` must make rows of a group totally ordered.
-
-    The locally numbered rows are checkpointed once, so the slices used for
-    the offsets are exactly the slices that were numbered, even if a task is
-    re-run.
+def sums_before(df: DataFrame, group: list[str], order: list, values: dict[str, Column], partitions: int | None = None) -> DataFrame:
+    """Adds, per name in ``values``, the sum of that value over all earlier rows of the row's group, 0 for the first.
+
+    Equals a running window without holding a group in one task: rows are range-partitioned on (group, order),
+    so a large group is cut into consecutive slices across tasks. Each slice is summed locally; the group's
+    totals in earlier slices are added as an offset. ``order`` must make rows of a group totally ordered.
+
+    The locally summed rows are checkpointed once, so the slices used for the offsets are exactly the slices
+    that were summed, even if a task is re-run.
     """
     spark = df.sparkSession
-    n = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")),
-                          spark.sparkContext.defaultParallelism)
+    n = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
     group_cols = [F.col(g).asc_nulls_last() for g in group]
     ranged = df.repartitionByRange(n, *group_cols, *order).withColumn("_slice", F.spark_partition_id())
-    local = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_slice", *group).orderBy(*order))).checkpoint()
-    counts = local.groupBy(*group, "_slice").agg(F.max("_local").alias("_n"))
-    w = Window.partitionBy(*group).orderBy("_slice")
-    offsets = (counts.select(*group, "_slice",
-                             F.coalesce(F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, -1)),
-                                        F.lit(0)).alias("_offset"),
-                             F.count(F.lit(1)).over(Window.partitionBy(*group)).alias("_slices"))
-               .where(F.col("_slices") > 1).drop("_slices"))
-    o = offsets.select(*[F.col(g).alias(f"_o_{g}") for g in group], F.col("_slice").alias("_o_slice"), "_offset")
+    earlier = Window.partitionBy("_slice", *group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    own = ranged.withColumns({f"_own_{name}": value for name, value in values.items()})
+    local = own.withColumns({f"_local_{name}": F.coalesce(F.sum(f"_own_{name}").over(earlier), F.lit(0)) for name in values}).checkpoint()
+    totals = local.groupBy(*group, "_slice").agg(*[F.sum(f"_own_{name}").alias(name) for name in values])
+    slices = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    # Every slice holds at most two groups that continue into a neighbouring slice, so the offset table has
+    # at most 2 * n rows: a proven bound.
+    offsets = (totals.withColumn("_slices", F.count(F.lit(1)).over(Window.partitionBy(*group)))
+               .select(*[F.col(g).alias(f"_o_{g}") for g in group], F.col("_slice").alias("_o_slice"), "_slices",
+                       *[F.sum(name).over(slices).alias(f"_offset_{name}") for name in values])
+               .where("_slices > 1"))
     cond = F.col("_slice") == F.col("_o_slice")
     for g in group:
         cond = cond & F.col(g).eqNullSafe(F.col(f"_o_{g}"))
-    # Every slice holds at most two groups that continue into a neighbouring
-    # slice, so the offset table has at most 2 * n rows: a proven bound.
-    joined = local.join(F.broadcast(o), cond, "left")
-    return joined.select(*df.columns,
-                         (F.col("_local") + F.coalesce(F.col("_offset"), F.lit(0))).cast("int").alias(name))
+    total = lambda name: F.col(f"_local_{name}") + F.coalesce(f"_offset_{name}", F.lit(0))
+    return local.join(F.broadcast(offsets), cond, "left").select(*df.columns, *[total(name).alias(name) for name in values])
+
+
+def distributed_row_number(df: DataFrame, group: list[str], order: list, name: str, partitions: int | None = None) -> DataFrame:
+    """row_number() over (partition by ``group`` order by ``order``) without holding a group in one task (see ``sums_before``)."""
+    return sums_before(df, group, order, {name: F.lit(1)}, partitions).withColumn(name, (F.col(name) + 1).cast("int"))

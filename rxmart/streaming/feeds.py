@@ -10,6 +10,16 @@ from rxmart.sources.sinks import new_child
 from rxmart.streaming.sources import run_to_completion, table_stream, use_disk_backed_state
 
 
+def distinct_records(stream: DataFrame) -> DataFrame:
+    """Each record once. The state keeps two 64-bit hashes of a record instead of all its columns.
+
+    The hashes pass over nulls, so both also cover which columns are null.
+    """
+    nulls = F.concat(*[F.when(F.col(c).isNull(), "1").otherwise("0") for c in stream.columns])
+    marks = {"_mark": F.xxhash64(nulls, *stream.columns), "_second_mark": F.xxhash64(*reversed(stream.columns), nulls)}
+    return stream.withColumns(marks).dropDuplicates(list(marks)).drop(*marks)
+
+
 def _snapshot_sink(out: str):
     """Each complete-mode result is written to a new folder and then recorded in an append-only log.
 
@@ -38,13 +48,13 @@ def weekly_totals_stream(spark: SparkSession, source: str, out: str, checkpoint:
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Distinct records per (market, brand, sale week), maintained as the feed arrives.
 
-    De-duplication state (every distinct record seen) and the aggregation
+    De-duplication state (a mark of every distinct record seen) and the aggregation
     state live in the checkpoint, so batch splits, arrival order and restarts
     do not change the totals.
     """
     use_disk_backed_state(spark)
     stream = table_stream(spark, source, max_files_per_trigger)
-    totals = stream.dropDuplicates().groupBy("market_id", "brand_id", "sale_date") \
+    totals = distinct_records(stream).groupBy("market_id", "brand_id", "sale_date") \
         .agg(F.count(F.lit(1)).alias("records"), F.sum("trx").alias("trx"))
     writer = totals.writeStream.outputMode("complete").foreachBatch(_snapshot_sink(out)) \
         .option("checkpointLocation", checkpoint)
@@ -66,6 +76,7 @@ def _closing_sink(out: str, allowed_days: int):
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         snapshot(batch, batch_id)
+        batch = latest_snapshot(spark, out, batch_id + 1)
         latest = batch.agg(F.max("_max_load")).first()[0]
         if latest is None:
             return
@@ -103,7 +114,7 @@ def late_cutoff_stream(spark: SparkSession, source: str, out: str, checkpoint: s
     use_disk_backed_state(spark)
     stream = table_stream(spark, source, max_files_per_trigger)
     counted = F.datediff("load_date", "sale_date") <= allowed_days
-    totals = stream.dropDuplicates().withColumn("_counted", counted) \
+    totals = distinct_records(stream).withColumn("_counted", counted) \
         .groupBy("market_id", "sale_date").agg(
             F.count_if(F.col("_counted")).alias("records"),
             F.sum(F.when(F.col("_counted"), F.col("trx"))).alias("trx"),

@@ -246,3 +246,20 @@ def test_indexed_patterns_equal_testing_every_pair(spark):
     pairs = values.distinct().crossJoin(rules.where("kind = 'K'").select("pattern")).where(contains_pattern("value", "pattern"))
     found = matched_values(values, rules)
     assert sorted(map(tuple, found.collect())) == sorted(map(tuple, pairs.collect())) and found.count() > 30
+
+
+def test_sums_in_slices_equal_a_running_window(spark):
+    from pyspark.sql import Window
+    from rxmart.operators.windows import sums_before
+    df = spark.createDataFrame([(None if i % 5 == 0 else i % 2, i, None if i % 7 == 0 else i % 11 - 5) for i in range(700)], "grp int, id int, v int")
+    earlier = Window.partitionBy("grp").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
+    got = sums_before(df, ["grp"], [F.col("id").asc()], {"total": F.col("v"), "n": F.lit(1)}, partitions=6)
+    want = df.withColumns({"total": F.coalesce(F.sum("v").over(earlier), F.lit(0)), "n": F.row_number().over(Window.partitionBy("grp").orderBy("id")) - 1})
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+
+
+def test_distinct_records_tell_nulls_apart(spark):
+    from rxmart.streaming.feeds import distinct_records
+    rows = [("a", None, 1.0), (None, "a", 1.0), ("a", None, 1.0), (None, None, None), (None, None, None), ("a", "a", None), ("", None, 1.0), ("a", None, 0.0), ("a", None, -0.0)]
+    df = spark.createDataFrame(rows, "x string, y string, z double")
+    assert distinct_records(df).count() == df.distinct().count() == 6

@@ -196,10 +196,14 @@ def test_near_vectors_equal_brute_force(spark):
     base = rng.normal(size=(40, 8))
     all_ = np.concatenate([base, base[:20] + 0.1 * rng.normal(size=(20, 8)), base[:5]])
     rows = [(i, v.tolist(), i % 2) for i, v in enumerate(all_)] + [(100, None, 0), (101, [0.0] * 8, 0), (102, [float("nan")] * 8, 1), (103, base[0].tolist(), None), (104, [1.0, None], 0)]
-    found = {r.vec_id: r.n_links for r in near_vectors.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()}
+    result = near_vectors.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    found = {r.vec_id: r.n_links for r in result}
     unit = all_ / np.linalg.norm(all_, axis=1)[:, None]
     linked = (unit @ unit.T >= 0.93) & (np.arange(len(all_))[:, None] % 2 == np.arange(len(all_)) % 2)
     assert [found[i] for i in range(len(all_))] == (linked.sum(1) - 1).tolist() and all(found[i] == 0 for i in range(100, 105))
+    reached = np.linalg.matrix_power(linked.astype(float), len(all_)) > 0
+    least = dict(enumerate(reached.argmax(1).tolist())) | {i: i for i in range(100, 105)}
+    assert {r.vec_id: (r.component_id, r.kept) for r in result} == {i: (c, i == c) for i, c in least.items()}
 
 
 def test_vector_grid_grows_with_the_table_and_keeps_its_recall():

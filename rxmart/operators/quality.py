@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rxmart.functions import decimal_text
 from rxmart.operators.enrich import geo_rows
+from rxmart.operators.windows import spread_by
 
 RECORD_KEY = ["customer_id", "territory_id", "product_id", "plan_id", "channel_id", "source_id", "sale_date"]
 
@@ -14,11 +15,10 @@ RECORD_KEY = ["customer_id", "territory_id", "product_id", "plan_id", "channel_i
 def distinct_records_by_key(facts: DataFrame, key: list[str] = RECORD_KEY) -> DataFrame:
     """Drop identical re-sent records.
 
-    The de-duplication runs map-side before its shuffle, so even a very large
-    group of identical copies is reduced to one row per task before any
-    exchange; the per-key aggregations that follow also combine map-side.
+    The rows are dealt by ``key`` once, into parts of bounded size. The de-duplication and what follows per key
+    then need no further shuffle, and a task keeps one row for any number of identical copies.
     """
-    return facts.dropDuplicates()
+    return spread_by(facts, key).dropDuplicates()
 
 
 def current_view(facts: DataFrame, key: list[str] = RECORD_KEY) -> DataFrame:

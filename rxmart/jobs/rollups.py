@@ -9,7 +9,7 @@ from rxmart.operators import enrich as en
 from rxmart.operators import periods as p
 from rxmart.operators import rollups as ro
 from rxmart.operators import rules as r
-from rxmart.operators.windows import join_group_values
+from rxmart.operators.windows import join_group_values, spread_by
 from rxmart.sources.tables import Tables
 
 GRAIN = ["customer_id", "territory_id", "market_id", "brand_id", "product_id", "plan_id", "channel_id", "sale_date"]
@@ -91,7 +91,7 @@ def summary_territory_max(spark, root: str) -> DataFrame:
     """Customer sales re-keyed to summary territories, keeping the largest territory value."""
     t = Tables(spark, root)
     keys = ["customer_id", "brand_id", "sale_date"]
-    detail = t.rx_weekly.groupBy(*keys, "territory_id").agg(F.sum("trx").alias("trx"))
+    detail = spread_by(t.rx_weekly, keys).groupBy(*keys, "territory_id").agg(F.sum("trx").alias("trx"))
     out = ro.summary_territories(detail, ro.summary_map(t.geo_closure), keys, "trx")
     return out.select("summary_team_id", "summary_territory_id", *keys, "trx", "territories")
 

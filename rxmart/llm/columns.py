@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from rxmart.session import scratch_path
 
@@ -31,6 +32,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def few_rows(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """A table of rows made on the driver.
+
+    Sent as an Arrow table. A list of tuples would start Python processes on every executor, which stay and hold memory.
+    """
+    names = StructType.fromDDL(schema).names
+    return spark.createDataFrame(pa.table([pa.array([row[i] for row in rows]) for i in range(len(names))], names), schema)
+
+
 def dealt(rows: DataFrame, tasks: int, *keys: str) -> DataFrame:
     """Few small rows that each stand for much work, dealt over ``tasks`` tasks.
 

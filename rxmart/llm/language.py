@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rxmart.llm.columns import utf8
+from rxmart.llm.columns import few_rows, utf8
 
 UNKNOWN = "und"
 ORDER = 3  # bytes of context
@@ -142,23 +142,16 @@ def sample(known: DataFrame, limit: int) -> DataFrame:
     groups: dict[str, list[tuple[int, int]]] = {}
     for r in known.groupBy("lang", F.length(F.bin(size)).alias("digits")).agg(F.count(F.lit(1)).alias("n"), F.sum(size).alias("held")).toLocalIterator():
         groups.setdefault(r.lang, []).append((r.n, r.held))
-    most = known.sparkSession.createDataFrame([(lang, fair_share(sizes, limit)) for lang, sizes in groups.items()], "lang string, most double")
+    most = few_rows(known.sparkSession, [(lang, fair_share(sizes, limit)) for lang, sizes in groups.items()], "lang string, most double")
     share = F.col("most") / F.greatest(size, F.lit(1))
     last = F.greatest(F.ceil(F.length("text") / PIECE) - 1, F.lit(0))
     drawn = lambda i: F.pmod(F.xxhash64("doc_id", F.substring("text", 1, 64), size, i), F.lit(1_000_003)) < share * 1_000_003
     chosen = F.when(share < 1, F.filter(F.sequence(F.lit(0).cast("long"), last.cast("long")), drawn))
 
-    def cut(batches):
-        for batch in batches:
-            langs, texts = [], []
-            for lang, text, places in zip(*(column.to_pylist() for column in batch.columns)):
-                parts = [text] if places is None else [text[i * PIECE:(i + 1) * PIECE] for i in places]
-                langs += [lang] * len(parts)
-                texts += parts
-            yield pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), pa.array(texts, pa.string())], names=["lang", "text"])
-
+    # Cut in SQL: a second Python step in the task that counts would double its Python processes and their memory.
+    pieces = F.transform("places", lambda i: F.substring("text", (i * PIECE + 1).cast("int"), F.lit(PIECE)))
     rows = known.join(F.broadcast(most), "lang").select("lang", "text", chosen.alias("places"))
-    return rows.where("places is null or size(places) > 0").mapInArrow(cut, "lang string, text string")
+    return rows.select("lang", F.explode(F.when(F.col("places").isNull(), F.array("text")).otherwise(pieces)).alias("text"))
 
 
 def train(labelled: DataFrame, bytes_per_language: int = BYTES_PER_LANGUAGE) -> ContextTrees:

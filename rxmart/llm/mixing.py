@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rxmart.llm.columns import dealt, stored, utf8
+from rxmart.llm.columns import dealt, few_rows, stored, utf8
 
 WORD = r"[^\x20\x09-\x0D]+"
 BLOCK_WORDS = 64
@@ -101,8 +101,8 @@ def laid_out(rows: DataFrame) -> tuple[DataFrame, list[str | None], list[int]]:
     sums["_source"] = [number[s if isinstance(s, str) else None] for s in sums["source"]]
     sums = sums.sort_values(["_source", "_chunk"])
     sums["_before"] = sums.groupby("_source")["words"].cumsum() - sums["words"]
-    parts = spark.createDataFrame(list(zip([names[i] for i in sums["_source"]], *(sums[c].tolist() for c in ("_source", "_chunk", "_before")))),
-                                  "_name string, _source int, _part int, _before long")
+    parts = few_rows(spark, list(zip([names[i] for i in sums["_source"]], *(sums[c].tolist() for c in ("_source", "_chunk", "_before")))),
+                     "_name string, _source int, _part int, _before long")
     order = Window.partitionBy("source", "_chunk").orderBy("doc_id", "_tie", "_id")
     before = F.coalesce(F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     placed = rows.withColumn("_within", before) \
@@ -129,7 +129,7 @@ def draws(spark, words: list[int], wanted: list[float], block: int = BLOCK_WORDS
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(count, source, np.int32)), pa.array(found), pa.array(np.full(count, shard, np.int32)), pa.array(slot + np.arange(count))],
                                                  names=["_source", "_block", "shard", "slot"])
 
-    table = spark.createDataFrame(runs, "source int, blocks long, shard int, first long, slot long, n int")
+    table = few_rows(spark, runs, "source int, blocks long, shard int, first long, slot long, n int")
     return dealt(table, -(-sum(totals) // DRAWS), "shard", "source", "first").mapInArrow(expand, "_source int, _block long, shard int, slot long")
 
 
@@ -142,7 +142,7 @@ def plan(rows: DataFrame, weights=lambda i: i % 3 + 1, block: int = BLOCK_WORDS,
     """
     placed, names, words = laid_out(rows)
     wanted = targets(words, [weights(i) for i in range(len(names))])
-    known = rows.sparkSession.createDataFrame([(i, w, float(t)) for i, (w, t) in enumerate(zip(words, wanted))], "_source int, source_size long, target double")
+    known = few_rows(rows.sparkSession, [(i, w, float(t)) for i, (w, t) in enumerate(zip(words, wanted))], "_source int, source_size long, target double")
     placed = placed.join(F.broadcast(known), "_source")
     end = F.col("_start") + F.col("size") - 1
     pieces = placed.where(F.col("size") > 0).select("_source", "_id", "_start", "size", F.explode(F.sequence(F.floor(F.col("_start") / block), F.floor(end / block))).alias("_block"))

@@ -13,6 +13,7 @@ from collections import deque
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rxmart.llm.columns import few_rows
 from rxmart.session import scratch_path
 
 BLOCKS = 256  # per old shard at least
@@ -110,7 +111,7 @@ def reshard(docs: DataFrame, old_shard: str | Column, shards: int, size: Column,
     for r in found:
         before.setdefault(names[r["_old"]], set()).add((names[r["_old"]], r["_block"]))
     affected = [j for j in range(shards) if content[j] != before.get(homes[j], set())]
-    places = spark.createDataFrame(placed, "_from string, _part int, shard int, _first long")
+    places = few_rows(spark, placed, "_from string, _part int, shard int, _first long")
     moved = rows.join(F.broadcast(places), F.col("_old").eqNullSafe(F.col("_from")) & (F.col("_block") == F.col("_part"))).drop("_from", "_part")
     out = moved.where(~F.col("shard").isin(affected))
     if affected:

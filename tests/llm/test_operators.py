@@ -139,6 +139,14 @@ def test_languages_of_few_long_texts_are_learned(spark):
     assert all(20_000 < r.n < 100_000 for r in sampled) and sum(r.short for r in sampled) == 50
 
 
+def test_language_samples_are_cut_and_counted_in_one_python_step(spark):
+    docs = spark.createDataFrame([(1, "aé\U0001f600b" * 1500, "x"), (2, "short", "x"), (3, "all of it", "y")], "doc_id long, text string, lang string")
+    plan = language.gram_counts(language.sample(docs, 5_000))._jdf.queryExecution().executedPlan().toString()
+    assert plan.split("Initial Plan")[0].count("MapInArrow") == 1
+    found = {r.text for r in language.sample(docs, 5_000).collect()}
+    assert {"short", "all of it"} < found and found <= {"short", "all of it", "aé\U0001f600b" * 500}
+
+
 def test_benchmark_items_with_edits(spark):
     item = words(5, 30)
     edited = item[:40] + "x" + item[40:90] + item[92:]
